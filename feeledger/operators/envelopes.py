@@ -73,7 +73,7 @@ EVENT_COLUMNS = (
     "referral", "hash", "log_index", "tx_index", "block_number", "ts", "pub_type",
     "collect_module", "payload", "amount_raw", "currency", "recipient", "referral_fee",
     "fee_type", "pointed_profile_id", "pointed_pub_id", "decimals", "new_treasury",
-    "new_treasury_fee",
+    "new_treasury_fee", "raw_type",
 )
 IDENTITY_COLUMNS = ("event_type", "id_profile_id", "id_pub_id", "id_hash", "id_log_index")
 
@@ -129,6 +129,8 @@ def parse_events(union: DataFrame) -> DataFrame:
               .withColumn("event_type", F.when(valid, etype))
               .withColumn("_paid", paid)
               .withColumn("payload", F.when(valid & (etype == PUBLICATION) & paid, payload)))
+    # ``payload`` feeds the fee-terms checks of paid publications; it is widened to free
+    # publications below, after the checks, for content comparisons.
 
     t = F.col("event_type")
     key_ok = _fields_ok(d, PUBLICATION_KEY)
@@ -149,11 +151,11 @@ def parse_events(union: DataFrame) -> DataFrame:
     parsed = parsed.withColumn("status", status)
 
     good = F.col("status") == OK
-    is_pub = t == PUBLICATION
+    is_pub = F.coalesce(t == PUBLICATION, F.lit(False))
     is_paid_pub = good & is_pub
-    # Free publications keep their key (when valid) so waiting collects can tell a free
-    # root from a missing one.
-    has_key = (good | (F.col("status") == FREE)) & ((t != PUBLICATION) | key_ok)
+    # Free and rejected publications keep their key (when valid) so waiting collects can
+    # tell a free or rejected root from a missing one.
+    has_key = F.coalesce(good | (is_pub & key_ok), F.lit(False)) & ((t != PUBLICATION) | key_ok)
     typed = {
         "profile_id": F.when(has_key & t.isin(COLLECT, PUBLICATION),
                              integer_or_null(d["profileId"])),
@@ -170,7 +172,7 @@ def parse_events(union: DataFrame) -> DataFrame:
                                integer_or_null(d["blockNumber"], "bigint")),
         "ts": F.when(good & ~is_pub, integer_or_null(d["timestamp"], "bigint")),
         "pub_type": F.when(is_paid_pub, F.lower(d["type"])),
-        "collect_module": F.when(has_key & is_pub, module),
+        "collect_module": F.when(has_key & is_pub & (F.col("status") != REJECTED), module),
         "amount_raw": F.when(is_paid_pub, terms["amount_raw"]),
         "currency": F.when(is_paid_pub, terms["currency"])
                      .when(good & (t == CURRENCY), F.lower(d["currency"])),
@@ -187,7 +189,10 @@ def parse_events(union: DataFrame) -> DataFrame:
     for name, expr in typed.items():
         parsed = parsed.withColumn(name, expr)
     parsed = (parsed
-              .withColumn("payload", F.when(is_paid_pub, F.col("payload")))
+              .withColumn("payload", F.when(has_key & is_pub & (F.col("status") != REJECTED),
+                                            payload))
+              .withColumn("raw_type", F.lower(F.coalesce(
+                  F.col("_env.type"), F.get_json_object(F.col("value"), "$.type"))))
               .withColumn("id_profile_id", F.when(is_pub, F.col("profile_id")))
               .withColumn("id_pub_id", F.when(is_pub, F.col("pub_id")))
               .withColumn("id_hash", F.when(~is_pub, F.col("hash")))

@@ -65,14 +65,14 @@ def salted_join(facts: DataFrame, dim: DataFrame, fact_keys: list[str], dim_keys
                     .withColumn("_salt", F.when(F.col("_heavy"),
                                                 F.pmod(F.xxhash64(*source), F.lit(salts)))
                                 .otherwise(F.lit(0).cast("bigint")))
-                    .drop("_heavy"))
+                    .select(*facts.columns, "_salt"))
     dim_flag = flag.select(*[F.col(f).alias(d) for f, d in cond_cols], "_heavy")
     salted_dim = (dim.join(F.broadcast(dim_flag), dim_keys, "left")
                   .withColumn("_dsalt", F.explode(
                       F.when(F.col("_heavy"), F.sequence(F.lit(0).cast("bigint"),
                                                          F.lit(salts - 1).cast("bigint")))
                       .otherwise(F.array(F.lit(0).cast("bigint")))))
-                  .drop("_heavy"))
+                  .select(*dim.columns, "_dsalt"))
     cond = [salted_facts[f] == salted_dim[d] for f, d in cond_cols]
     cond.append(salted_facts["_salt"] == salted_dim["_dsalt"])
     return salted_facts.join(salted_dim, cond, how).drop("_salt", "_dsalt")

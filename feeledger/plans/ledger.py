@@ -25,6 +25,7 @@ from feeledger.constants import (
     NO_TREASURY_LOG,
     PUBLICATION,
     TREASURY,
+    TOPIC_TABLE,
     TREASURY_FEE,
 )
 from feeledger.operators.fees import scale_amount, split_fees
@@ -37,9 +38,11 @@ from feeledger.operators.joins import (
     maybe_broadcast,
     salted_join,
 )
+from feeledger.operators.envelopes import REJECTED
 from feeledger.plans.staging import Staged, stage
 from feeledger.session import new_run_dir
 from feeledger.sources.ordering import ARRIVAL_COLUMNS, arrival_key, newest_first_rank
+from feeledger.sources.tables import read_table
 
 FACT_CARRY = ("topic_partition", "topic_offset", "kafka_ts", *ARRIVAL_COLUMNS)
 JOINED_COLUMNS = ("pro_id", "hash", "log_idx", "root_pro_id", "root_pub_id", "pub_type",
@@ -195,6 +198,34 @@ def fee_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return run_ledger(spark, folder).ledger(spark)
 
 
+def lookup_rejects(spark: SparkSession, folder: str, enriched: DataFrame,
+                   options: LedgerOptions | None = None) -> DataFrame:
+    """Rejects of joined collects whose lookups failed, with the raw record text.
+
+    The record text is fetched from the topic by (partition, offset); the rejected keys
+    are broadcast when their count is within the limit, so the topic is only scanned.
+    """
+    limit = (options or LedgerOptions()).broadcast_limit
+    keys = enriched.where(F.col("reject_reason").isNotNull()).select(
+        "reject_reason", "topic_partition", "topic_offset")
+    topic = read_table(spark, folder, TOPIC_TABLE).select(
+        F.col("topic_partition").cast("int").alias("topic_partition"),
+        F.col("topic_offset").cast("bigint").alias("topic_offset"),
+        F.col("value").alias("record"))
+    found = topic.join(maybe_broadcast(keys, limit), ["topic_partition", "topic_offset"])
+    return (found.dropDuplicates(["topic_partition", "topic_offset"])
+            .select("reject_reason", "record", F.lit(TOPIC_TABLE).alias("source"),
+                    "topic_partition", "topic_offset"))
+
+
+def fee_ledger_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record kept out of the ledger for a fault, with the first reason."""
+    run = run_ledger(spark, folder)
+    early = (run.staged.parsed(spark).where(F.col("status") == REJECTED)
+             .select("reject_reason", "record", "source", "topic_partition", "topic_offset"))
+    return early.unionByName(lookup_rejects(spark, folder, run.enriched(spark)))
+
+
 __all__ = ["LedgerOptions", "classify_collects", "publication_terms", "join_root_publication",
            "latest_currency", "enrich", "to_ledger", "run_ledger", "fee_ledger",
            "holds_at_most", "arrival_key"]

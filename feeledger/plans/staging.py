@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from feeledger.operators.dedup import first_wins
 from feeledger.operators.envelopes import EVENT_COLUMNS, IDENTITY_COLUMNS, OK, parse_events
 from feeledger.session import new_run_dir
-from feeledger.sources.history import read_history_live
+from feeledger.sources.history import read_history_live, with_arrival_seq
 from feeledger.sources.ordering import ARRIVAL_COLUMNS
 
 CARRIED = ("origin", "source", "topic_partition", "topic_offset", "kafka_ts", "ts_ms",
@@ -34,6 +34,11 @@ PARSED_COLUMNS = (*CARRIED, *EVENT_COLUMNS, *IDENTITY_COLUMNS[1:], "reject_reaso
                   "record", "status")
 
 
+_LOCK = threading.RLock()
+_STAGED: dict[tuple[str, str], "Staged"] = {}
+_SEQUENCED: set[str] = set()
+
+
 @dataclass(frozen=True)
 class Staged:
     """Paths of the staged tables of one input folder."""
@@ -58,9 +63,26 @@ class Staged:
     def events_of(self, spark: SparkSession, event_type: str) -> DataFrame:
         return self.events(spark).where(F.col("event_type") == event_type)
 
-
-_LOCK = threading.Lock()
-_STAGED: dict[tuple[str, str], Staged] = {}
+    @property
+    def sequenced_path(self) -> str:
+        return f"{self.run_dir}/sequenced"
+
+    def sequenced(self, spark: SparkSession) -> DataFrame:
+        """``parsed`` with a gap-free ``arrival_seq`` (one range sort, written once)."""
+        with _LOCK:
+            if self.sequenced_path not in _SEQUENCED:
+                with_arrival_seq(self.parsed(spark)).write.parquet(self.sequenced_path)
+                _SEQUENCED.add(self.sequenced_path)
+        return spark.read.parquet(self.sequenced_path)
+
+    def with_seq(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
+        """Attach ``arrival_seq`` to staged rows by their arrival columns."""
+        seq = self.sequenced(spark).select(
+            *[F.col(c).alias(f"_s_{c}") for c in ARRIVAL_COLUMNS], "arrival_seq"
+        ).dropDuplicates([f"_s_{c}" for c in ARRIVAL_COLUMNS])
+        # Snapshot rows have no broker time, so the arrival columns compare null-safe.
+        cond = [rows[c].eqNullSafe(seq[f"_s_{c}"]) for c in ARRIVAL_COLUMNS]
+        return rows.join(seq, cond, "left").drop(*[f"_s_{c}" for c in ARRIVAL_COLUMNS])
 
 
 def parse_inputs(spark: SparkSession, folder: str) -> DataFrame:
