@@ -110,52 +110,60 @@ def parse_events(union: DataFrame) -> DataFrame:
     """Parse, validate and type every record of the merged event table.
 
     Adds ``status`` (ok, free or rejected), ``reject_reason`` (first failing check among
-    bad_envelope, unknown_type, bad_field, bad_payload), ``ts_ms`` and the typed columns
-    of ``EVENT_COLUMNS`` plus the identity columns. Carried columns are kept.
+    bad_envelope, unknown_type, bad_field, bad_payload), ``ts_ms``, ``raw_type`` and the
+    typed columns of ``EVENT_COLUMNS`` plus the identity columns. Carried columns are
+    kept. The work is a short chain of projections so the plan stays small.
     """
-    env = parse_envelope(F.col("value"))
-    parsed = union.withColumn("_env", env)
-    valid, ts_ms = envelope_checks(F.col("_env"), F.col("value"))
+    carried = [F.col(c) for c in union.columns]
+    step = union.select(*carried, parse_envelope(F.col("value")).alias("_env"))
+
     d = F.col("_env.data")
+    valid, ts_ms = envelope_checks(F.col("_env"), F.col("value"))
     etype = F.lower(F.col("_env.type"))
     module = d["collectModule"]
-    paid = is_paid(module)
-    fee_type = fee_type_of(module)
-    payload = normalized_payload(d["collectModuleReturnData"])
-
-    parsed = (parsed
-              .withColumn("_valid", valid)
-              .withColumn("ts_ms", F.when(valid, ts_ms))
-              .withColumn("event_type", F.when(valid, etype))
-              .withColumn("_paid", paid)
-              .withColumn("payload", F.when(valid & (etype == PUBLICATION) & paid, payload)))
-    # ``payload`` feeds the fee-terms checks of paid publications; it is widened to free
-    # publications below, after the checks, for content comparisons.
+    step = step.select(
+        *carried, "_env",
+        valid.alias("_valid"),
+        F.when(valid, ts_ms).alias("ts_ms"),
+        F.when(valid, etype).alias("event_type"),
+        is_paid(module).alias("_paid"),
+        fee_type_of(module).alias("_fee_type"),
+        normalized_payload(d["collectModuleReturnData"]).alias("_payload"),
+        F.lower(F.coalesce(F.col("_env.type"),
+                           F.get_json_object(F.col("value"), "$.type"))).alias("raw_type"))
 
     t = F.col("event_type")
+    is_pub = F.coalesce(t == PUBLICATION, F.lit(False))
     key_ok = _fields_ok(d, PUBLICATION_KEY)
+    paid_payload = F.when(is_pub & F.col("_paid"), F.col("_payload"))
+    terms = fee_terms_columns(paid_payload, F.col("_fee_type"))
+    payload_ok = payload_well_formed(paid_payload, F.col("_fee_type"))
     reason = (F.when(~F.col("_valid"), F.lit(BAD_ENVELOPE))
               .when(~t.isin(*KNOWN_TYPES), F.lit(UNKNOWN_TYPE))
-              .when((t == PUBLICATION) & ~F.col("_paid"), F.lit(None))
-              .when((t == PUBLICATION) & ~key_ok, F.lit(BAD_FIELD)))
+              .when(is_pub & ~F.col("_paid"), F.lit(None))
+              .when(is_pub & ~key_ok, F.lit(BAD_FIELD)))
     for etype_name, required in REQUIRED.items():
         reason = reason.when((t == etype_name) & ~_fields_ok(d, required), F.lit(BAD_FIELD))
-    payload_ok = payload_well_formed(F.col("payload"), fee_type)
-    terms = fee_terms_columns(F.col("payload"), fee_type)
-    reason = reason.when((t == PUBLICATION) & (~payload_ok | terms["referral_fee"].isNull()),
+    reason = reason.when(is_pub & (~payload_ok | terms["referral_fee"].isNull()),
                          F.lit(BAD_PAYLOAD))
-    parsed = parsed.withColumn("reject_reason", reason)
+    base = [*carried, "_env", "ts_ms", "event_type", "_paid", "_fee_type", "_payload",
+            "raw_type", "_key_ok"]
+    step = step.select(*carried, "_env", "ts_ms", "event_type", "_paid", "_fee_type",
+                       "_payload", "raw_type", key_ok.alias("_key_ok"),
+                       reason.alias("reject_reason"))
     status = (F.when(F.col("reject_reason").isNotNull(), F.lit(REJECTED))
-              .when((t == PUBLICATION) & ~F.col("_paid"), F.lit(FREE))
+              .when(is_pub & ~F.col("_paid"), F.lit(FREE))
               .otherwise(F.lit(OK)))
-    parsed = parsed.withColumn("status", status)
+    step = step.select(*base, "reject_reason", status.alias("status"))
 
     good = F.col("status") == OK
-    is_pub = F.coalesce(t == PUBLICATION, F.lit(False))
     is_paid_pub = good & is_pub
     # Free and rejected publications keep their key (when valid) so waiting collects can
     # tell a free or rejected root from a missing one.
-    has_key = F.coalesce(good | (is_pub & key_ok), F.lit(False)) & ((t != PUBLICATION) | key_ok)
+    has_key = F.coalesce(good | (is_pub & F.col("_key_ok")), F.lit(False)) & (
+        ~is_pub | F.col("_key_ok"))
+    kept_pub = has_key & is_pub & (F.col("status") != REJECTED)
+    terms = fee_terms_columns(F.col("_payload"), F.col("_fee_type"))
     typed = {
         "profile_id": F.when(has_key & t.isin(COLLECT, PUBLICATION),
                              integer_or_null(d["profileId"])),
@@ -172,13 +180,14 @@ def parse_events(union: DataFrame) -> DataFrame:
                                integer_or_null(d["blockNumber"], "bigint")),
         "ts": F.when(good & ~is_pub, integer_or_null(d["timestamp"], "bigint")),
         "pub_type": F.when(is_paid_pub, F.lower(d["type"])),
-        "collect_module": F.when(has_key & is_pub & (F.col("status") != REJECTED), module),
+        "collect_module": F.when(kept_pub, module),
+        "payload": F.when(kept_pub, F.col("_payload")),
         "amount_raw": F.when(is_paid_pub, terms["amount_raw"]),
         "currency": F.when(is_paid_pub, terms["currency"])
                      .when(good & (t == CURRENCY), F.lower(d["currency"])),
         "recipient": F.when(is_paid_pub, terms["recipient"]),
         "referral_fee": F.when(is_paid_pub, terms["referral_fee"]),
-        "fee_type": F.when(is_paid_pub, fee_type),
+        "fee_type": F.when(is_paid_pub, F.col("_fee_type")),
         "pointed_profile_id": F.when(has_key & is_pub, integer_or_null(d["profileIdPointed"])),
         "pointed_pub_id": F.when(has_key & is_pub, integer_or_null(d["pubIdPointed"])),
         "decimals": F.when(good & (t == CURRENCY), integer_or_null(d["decimals"])),
@@ -186,18 +195,15 @@ def parse_events(union: DataFrame) -> DataFrame:
         "new_treasury_fee": F.when(good & (t == TREASURY_FEE),
                                    integer_or_null(d["newTreasuryFee"], "bigint")),
     }
-    for name, expr in typed.items():
-        parsed = parsed.withColumn(name, expr)
-    parsed = (parsed
-              .withColumn("payload", F.when(has_key & is_pub & (F.col("status") != REJECTED),
-                                            payload))
-              .withColumn("raw_type", F.lower(F.coalesce(
-                  F.col("_env.type"), F.get_json_object(F.col("value"), "$.type"))))
-              .withColumn("id_profile_id", F.when(is_pub, F.col("profile_id")))
-              .withColumn("id_pub_id", F.when(is_pub, F.col("pub_id")))
-              .withColumn("id_hash", F.when(~is_pub, F.col("hash")))
-              .withColumn("id_log_index", F.when(~is_pub, F.col("log_index"))))
-    return parsed.drop("_env", "_valid", "_paid")
+    step = step.select(*carried, "ts_ms", "event_type", "raw_type", "reject_reason", "status",
+                       *[expr.alias(name) for name, expr in typed.items()])
+    pub = F.coalesce(F.col("event_type") == PUBLICATION, F.lit(False))
+    return step.select(
+        "*",
+        F.when(pub, F.col("profile_id")).alias("id_profile_id"),
+        F.when(pub, F.col("pub_id")).alias("id_pub_id"),
+        F.when(~pub, F.col("hash")).alias("id_hash"),
+        F.when(~pub, F.col("log_index")).alias("id_log_index"))
 
 
 def data_json(value: Column) -> Column:

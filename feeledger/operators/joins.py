@@ -32,18 +32,17 @@ def maybe_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> Data
 
 def heavy_keys(spark: SparkSession, facts: DataFrame, keys: list[str], max_keys: int = 64,
                min_rows: int = 100_000) -> DataFrame:
-    """Keys holding more than max(min_rows, rows / max_keys) facts: at most max_keys rows.
+    """The largest keys holding more than ``min_rows`` facts, at most ``max_keys`` of them.
 
     Counting is a partial aggregation, so a hot key costs one row per task before the
-    shuffle. The result is bounded by construction and safe to broadcast.
+    shuffle, and the top-k keeps ``max_keys`` rows per task. The result is bounded by
+    construction and safe to broadcast. A heavy key left out by the cap still joins
+    correctly, only without being split.
     """
     counts = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = facts.count()
-    threshold = max(min_rows, total // max_keys)
-    heavy = counts.where(F.col("_n") > threshold).select(*keys).limit(max_keys)
-    rows = heavy.collect()
-    schema = facts.select(*keys).schema
-    return spark.createDataFrame(rows, schema)
+    top = counts.where(F.col("_n") > min_rows).orderBy(F.col("_n").desc()).limit(max_keys)
+    rows = top.select(*keys).collect()
+    return spark.createDataFrame(rows, facts.select(*keys).schema)
 
 
 def salted_join(facts: DataFrame, dim: DataFrame, fact_keys: list[str], dim_keys: list[str],

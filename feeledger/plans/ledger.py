@@ -60,8 +60,11 @@ class LedgerOptions:
     block_range: int = 100_000
 
 
-def classify_collects(collects: DataFrame) -> DataFrame:
-    """Typed collects: ids, chain position, time in seconds, original or mirror."""
+def classify_collects(collects: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed collects: ids, chain position, time in seconds, original or mirror.
+
+    ``carry`` names further input columns to keep.
+    """
     rt = F.when((F.col("profile_id") == F.col("root_profile_id"))
                 & (F.col("pub_id") == F.col("root_pub_id")), F.lit(0)).otherwise(F.lit(1))
     return collects.select(
@@ -78,6 +81,7 @@ def classify_collects(collects: DataFrame) -> DataFrame:
         F.when(rt == 1, F.col("referral")).alias("mirr_addr"),
         F.col("ts").alias("timestamp"),
         *FACT_CARRY,
+        *carry,
     )
 
 

@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 from feeledger.operators.dedup import first_wins
 from feeledger.operators.envelopes import EVENT_COLUMNS, IDENTITY_COLUMNS, OK, parse_events
 from feeledger.session import new_run_dir
-from feeledger.sources.history import read_history_live, with_arrival_seq
+from feeledger.constants import TOPIC_TABLE
+from feeledger.sources.history import union_history_live, with_arrival_seq
+from feeledger.sources.snapshot import snapshot_to_events
+from feeledger.sources.tables import read_table
 from feeledger.sources.ordering import ARRIVAL_COLUMNS
 
 CARRIED = ("origin", "source", "topic_partition", "topic_offset", "kafka_ts", "ts_ms",
@@ -85,9 +88,23 @@ class Staged:
         return rows.join(seq, cond, "left").drop(*[f"_s_{c}" for c in ARRIVAL_COLUMNS])
 
 
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """``df`` spread over all cores when its scan yields too few partitions.
+
+    A large topic is read in many splits already and is left alone; a small file with a
+    single row group would otherwise be parsed by one task.
+    """
+    wanted = 2 * spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
 def parse_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot and topic record, parsed and validated (not deduplicated)."""
-    parsed = parse_events(read_history_live(spark, folder))
+    merged = union_history_live(snapshot_to_events(spark, folder),
+                                spread(read_table(spark, folder, TOPIC_TABLE), spark))
+    parsed = parse_events(merged)
     parsed = parsed.withColumn("record", F.when(F.col("status") == "rejected", F.col("record")))
     return parsed.select(*PARSED_COLUMNS)
 

@@ -25,7 +25,8 @@ def build_session(master: str | None = None, app_name: str = "fee-ledger",
                   shuffle_partitions: int | None = None, extra: dict | None = None
                   ) -> SparkSession:
     """A session with the settings the jobs expect (UTC clock, AQE on, UI off)."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
