@@ -93,16 +93,19 @@ def _position_le(a_block: Column, a_tx: Column, b_block: Column, b_tx: Column) -
 def asof_lookup(facts: DataFrame, log: DataFrame, fact_block: str, fact_tx: str,
                 log_block: str, log_tx: str, rank: Column, values: list[str],
                 broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-                block_range: int = 100_000) -> DataFrame:
+                block_range: int = 100_000, log_rows: int | None = None) -> DataFrame:
     """Backward as-of lookup on chain position, inclusive, with no equality key.
 
     A change is eligible for a fact when its (block, tx) is at most the fact's; among
     eligible changes the smallest ``rank`` wins (rank is evaluated on ``log``). Adds the
-    winner's ``values`` to every fact, null when nothing is eligible.
+    winner's ``values`` to every fact, null when nothing is eligible. ``log_rows``, when
+    the caller already counted the log, saves the size check.
     """
     ranked = log.select(F.col(log_block).alias("_b"), F.col(log_tx).alias("_t"),
                         rank.alias("_r"), *[F.col(v) for v in values])
-    if holds_at_most(ranked, broadcast_limit):
+    small = (log_rows <= broadcast_limit) if log_rows is not None else \
+        holds_at_most(ranked, broadcast_limit)
+    if small:
         return _asof_broadcast(facts, ranked, fact_block, fact_tx, values)
     return _asof_running(facts, ranked, fact_block, fact_tx, values, block_range)
 

@@ -116,25 +116,39 @@ def latest_currency(currencies: DataFrame) -> DataFrame:
                           newest_first_rank(F.col("ts")))
 
 
+def log_sizes(logs: DataFrame) -> dict[str, int]:
+    """Rows per change log (currency, treasury, treasury fee) in one small job."""
+    counts = {r["event_type"]: r["n"] for r in
+              logs.groupBy("event_type").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {t: counts.get(t, 0) for t in (CURRENCY, TREASURY, TREASURY_FEE)}
+
+
 def enrich(facts: DataFrame, currencies: DataFrame, treasury: DataFrame,
-           fees: DataFrame, options: LedgerOptions) -> DataFrame:
+           fees: DataFrame, options: LedgerOptions,
+           sizes: dict[str, int] | None = None) -> DataFrame:
     """Add decimals, pform_addr, pform_rate, amount, the three shares and reject_reason.
 
     ``currencies``, ``treasury`` and ``fees`` are change logs with the staged event
     columns (currency/decimals, block_number/tx_index/new_treasury, new_treasury_fee)
-    plus ``ts`` and the arrival columns.
+    plus ``ts`` and the arrival columns. ``sizes`` (rows per log, see ``log_sizes``)
+    saves the size checks when the caller has them.
     """
+    limit = options.broadcast_limit
     latest = latest_currency(currencies).withColumn("_cur_found", F.lit(True))
-    out = facts.join(maybe_broadcast(latest, options.broadcast_limit), "currency", "left")
-    treasury_empty = not treasury.take(1)
+    if sizes is not None:
+        side = F.broadcast(latest) if sizes[CURRENCY] <= limit else latest
+    else:
+        side = maybe_broadcast(latest, limit)
+    out = facts.join(side, "currency", "left")
+    treasury_empty = (sizes[TREASURY] == 0) if sizes is not None else not treasury.take(1)
     out = asof_lookup(out, treasury.withColumnRenamed("new_treasury", "pform_addr"),
                       "blk_num", "idx", "block_number", "tx_index",
-                      newest_first_rank(F.col("ts")), ["pform_addr"], options.broadcast_limit,
-                      options.block_range)
+                      newest_first_rank(F.col("ts")), ["pform_addr"], limit,
+                      options.block_range, sizes[TREASURY] if sizes else None)
     out = asof_lookup(out, fees.withColumnRenamed("new_treasury_fee", "pform_rate"),
                       "blk_num", "idx", "block_number", "tx_index",
-                      newest_first_rank(F.col("ts")), ["pform_rate"], options.broadcast_limit,
-                      options.block_range)
+                      newest_first_rank(F.col("ts")), ["pform_rate"], limit,
+                      options.block_range, sizes[TREASURY_FEE] if sizes else None)
     reason = (F.when(F.col("_cur_found").isNull(), F.lit(NO_CURRENCY))
               .when(F.lit(treasury_empty), F.lit(NO_TREASURY_LOG))
               .when(F.col("pform_rate").isNull(), F.lit(NO_FEE))
@@ -175,9 +189,11 @@ def build_enriched(spark: SparkSession, staged: Staged, options: LedgerOptions)
     collects = classify_collects(staged.events_of(spark, COLLECT))
     terms = publication_terms(staged.events_of(spark, PUBLICATION))
     joined = join_root_publication(spark, collects, terms, options)
+    logs = staged.events(spark).where(F.col("event_type").isin(CURRENCY, TREASURY,
+                                                               TREASURY_FEE))
     return enrich(joined, staged.events_of(spark, CURRENCY),
                   staged.events_of(spark, TREASURY), staged.events_of(spark, TREASURY_FEE),
-                  options)
+                  options, log_sizes(logs))
 
 
 def run_ledger(spark: SparkSession, folder: str, options: LedgerOptions | None = None

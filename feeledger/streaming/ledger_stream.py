@@ -66,34 +66,35 @@ _RUNS: dict[tuple[str, str], StreamRun] = {}
 
 def replay_through_stream(spark: SparkSession, folder: str,
                           rows_per_batch: int = SINK_BATCH_ROWS,
-                          stop_after_batch: int | None = None) -> StreamRun:
+                          stop_in_batch: int | None = None) -> StreamRun:
     """Replay the landed topic of ``folder`` through the streaming ledger.
 
-    With ``stop_after_batch`` the query is stopped in that batch after the first sink
-    was written and before the second, then restarted from its checkpoint.
+    With ``stop_in_batch`` the query is stopped in that batch (or the last one, if there
+    are fewer) after the first sink was written and before the second, then restarted
+    from its checkpoint.
     """
     root = new_run_dir(spark, "stream")
     batches = land_for_replay(read_table(spark, folder, TOPIC_TABLE), f"{root}/landing",
                               rows_per_batch)
-    hooks = None
-    if stop_after_batch is not None:
+    attempts: list[BatchHooks | None] = [None]
+    if stop_in_batch is not None:
+        target = max(0, min(stop_in_batch, batches - 1))
+
         def stop(mode: str, batch_id: int) -> None:
-            if mode == INSERT_IF_ABSENT and batch_id == stop_after_batch:
+            if mode == INSERT_IF_ABSENT and batch_id == target:
                 raise Interrupted(f"stopped in batch {batch_id} between the sinks")
-        hooks = BatchHooks(after_sink=stop)
-    run = StreamRun(root, batches)
-    for attempt_hooks in ([hooks, None] if hooks else [None]):
+        attempts = [BatchHooks(after_sink=stop), None]
+    for hooks in attempts:
         query = start_ledger_stream(spark, replay_stream(spark, f"{root}/landing"), folder,
-                                    f"{root}/state", f"{root}/checkpoint",
-                                    hooks=attempt_hooks)
+                                    f"{root}/state", f"{root}/checkpoint", hooks=hooks)
         try:
             query.awaitTermination()
         except Exception:
-            if attempt_hooks is None:
+            if hooks is None:
                 raise
-        if attempt_hooks is None and query.exception() is not None:
+        if hooks is None and query.exception() is not None:
             raise RuntimeError(str(query.exception()))
-    return run
+    return StreamRun(root, batches)
 
 
 def stream_run(spark: SparkSession, folder: str) -> StreamRun:
@@ -115,10 +116,10 @@ def fee_ledger_stream_insert_sink(spark: SparkSession, folder: str) -> DataFrame
     return stream_run(spark, folder).state(spark).sink(INSERT_IF_ABSENT).read()
 
 
-def fee_ledger_restart(spark: SparkSession, folder: str, stop_after_batch: int = 1
-                       ) -> DataFrame:
+def fee_ledger_restart(spark: SparkSession, folder: str, stop_in_batch: int = 1,
+                       rows_per_batch: int = SINK_BATCH_ROWS) -> DataFrame:
     """The upsert sink of a stream stopped between its two sink writes and restarted."""
-    run = replay_through_stream(spark, folder, stop_after_batch=stop_after_batch)
+    run = replay_through_stream(spark, folder, rows_per_batch, stop_in_batch=stop_in_batch)
     return run.state(spark).sink(UPSERT).read()
 
 
