@@ -62,18 +62,26 @@ def publication_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return publication_revenue_of(fee_ledger(spark, folder))
 
 
-def top_publications_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def top_publications_by_revenue(spark: SparkSession, folder: str, k: int = 10,
+                                salts: int = 64) -> DataFrame:
     """The k root publications with the highest gross sales in each currency.
 
-    Ranking runs per currency over the per-publication totals (one row per root and
-    currency), not over ledger rows.
+    One currency can hold nearly every publication, so ranking runs in two stages: first
+    within (currency, salt) buckets, where the salt is a hash of the publication, then over
+    the at most k x salts survivors of each currency. Ties go to the smaller root ids.
     """
     revenue = publication_revenue(spark, folder)
-    w = Window.partitionBy("currency").orderBy(F.col("gross").desc(), "root_pro_id",
-                                               "root_pub_id")
-    ranked = revenue.withColumn("rank", F.row_number().over(w))
+    order = [F.col("gross").desc(), F.col("root_pro_id"), F.col("root_pub_id")]
+    salted = revenue.withColumn(
+        "_salt", F.pmod(F.xxhash64("root_pro_id", "root_pub_id"), F.lit(salts)))
+    local = salted.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("currency", "_salt").orderBy(*order)))
+    candidates = local.where(F.col("_r") <= k)
+    ranked = candidates.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("currency").orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select(
-        "currency", "rank", "root_pro_id", "root_pub_id", "gross")
+        "currency", F.col("rank").cast("int").alias("rank"), "root_pro_id", "root_pub_id",
+        "gross")
 
 
 def collector_spend(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,6 +60,8 @@ def read_history_live(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_arrival_seq(events: DataFrame) -> DataFrame:
-    """Add ``arrival_seq``: a gap-free bigint in arrival order."""
+    """Add ``arrival_seq``: a gap-free bigint in arrival order (snapshot rows first)."""
     order = [F.col("arr_src"), F.col("arr_ts"), F.col("arr_part"), F.col("arr_off")]
-    return dense_index(events, order, "arrival_seq")
+    bucket_value = F.when(F.col("arr_src") == 0, F.lit(-1).cast("bigint")).otherwise(
+        F.unix_micros(F.col("arr_ts")))
+    return dense_index(events, order, "arrival_seq", bucket_value)

@@ -29,24 +29,36 @@ def newest_first_rank(ts: Column) -> Column:
     return F.struct((-ts).alias("neg_ts"), arrival_key().alias("arrival"))
 
 
-def dense_index(df: DataFrame, order: list[Column], name: str = "arrival_seq",
-                partitions: int | None = None) -> DataFrame:
+def dense_index(df: DataFrame, order: list[Column], name: str, bucket_value: Column,
+                buckets: int | None = None) -> DataFrame:
     """Add a gap-free 0-based index in ``order`` without pulling rows into one task.
 
-    The rows are range-partitioned on ``order`` and sorted within each partition; one
-    small table of per-partition counts gives each partition its starting offset, and a
-    row number inside the partition completes the index.
+    ``bucket_value`` is a number that never decreases along ``order`` (for example the
+    broker time in microseconds). Approximate quantiles of it cut the rows into
+    ``buckets`` ranges; one small table of per-bucket counts gives each bucket its
+    starting offset, and a row number inside the bucket completes the index. Every step
+    depends only on the data, not on how Spark happens to partition it.
     """
-    spread = df.repartitionByRange(partitions, *order) if partitions else \
-        df.repartitionByRange(*order)
-    part = spread.withColumn("_pid", F.spark_partition_id())
-    counts = part.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    starts = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_start"))
-    within = Window.partitionBy("_pid").orderBy(*order)
-    numbered = part.withColumn("_row", F.row_number().over(within) - 1)
-    return (numbered.join(F.broadcast(starts), "_pid")
-            .withColumn(name, (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_row")).cast("bigint"))
-            .drop("_pid", "_start", "_row"))
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_bv", bucket_value.cast("double"))
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = []
+    if fractions:
+        found = keyed.agg(F.percentile_approx("_bv", fractions, 10000).alias("q")).first()
+        cuts = sorted(set(found["q"] or []))
+    cut_array = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else \
+        F.array().cast("array<double>")
+    bucketed = keyed.withColumn("_bucket", F.size(F.filter(cut_array, lambda c: c < F.col("_bv"))))
+    counts = sorted((r["_bucket"], r["_n"]) for r in
+                    bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).collect())
+    starts, total = [], 0
+    for bucket, n in counts:
+        starts.append((bucket, total))
+        total += n
+    start_df = spark.createDataFrame(starts, "_bucket int, _start bigint")
+    within = Window.partitionBy("_bucket").orderBy(*order)
+    numbered = bucketed.withColumn("_row", F.row_number().over(within) - 1)
+    return (numbered.join(F.broadcast(start_df), "_bucket")
+            .withColumn(name, (F.col("_start") + F.col("_row")).cast("bigint"))
+            .drop("_bucket", "_start", "_row", "_bv"))

@@ -68,3 +68,22 @@ def test_rejects_account_for_lookup_failures(spark, data_dir):
     assert {"bad_envelope", "unknown_type", "bad_field"} <= reasons
     # Only a record whose value itself is null may have no text.
     assert rejects.where("record IS NULL AND reject_reason <> 'bad_envelope'").count() == 0
+
+
+def test_top_publications_match_sql(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    sql = """
+        SELECT currency, rank, root_pro_id, root_pub_id, gross FROM (
+            SELECT currency, root_pro_id, root_pub_id, sum(amount) AS gross,
+                   row_number() OVER (PARTITION BY currency
+                                      ORDER BY sum(amount) DESC, root_pro_id, root_pub_id) AS rank
+            FROM ledger GROUP BY currency, root_pro_id, root_pub_id)
+        WHERE rank <= 10
+    """
+    want = duck(folder).execute(over_ledger(sql)).df()
+    got = reports.top_publications_by_revenue(spark, folder, salts=4).toPandas()
+    key = ["currency", "rank"]
+    merged = got.merge(want, on=key, suffixes=("_s", "_o"))
+    assert len(merged) == len(got) == len(want)
+    assert (merged["root_pro_id_s"] == merged["root_pro_id_o"]).all()
+    assert (merged["root_pub_id_s"] == merged["root_pub_id_o"]).all()
