@@ -261,3 +261,23 @@ REPORT_SQL = {
     "negative_author_shares": NEGATIVE_AUTHOR_SHARES_SQL,
     "mirror_without_referral": MIRROR_WITHOUT_REFERRAL_SQL,
 }
+
+
+def collector_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collector, UTC day and currency: paid collects, distinct root publications,
+    mirror collects and spend, to spot bulk collecting."""
+    ledger = fee_ledger(spark, folder)
+    return ledger.groupBy("collector", _day(), "currency").agg(
+        F.count(F.lit(1)).alias("n_collects"),
+        F.count_distinct("root_pro_id", "root_pub_id").alias("n_publications"),
+        F.count(F.when(F.col("recipient_type") == 1, 1)).alias("n_mirror"),
+        F.sum("amount").alias("spent"))
+
+
+COLLECTOR_DAILY_ACTIVITY_SQL = """
+SELECT collector, CAST(to_timestamp(timestamp) AT TIME ZONE 'UTC' AS DATE) AS day, currency,
+       count(*) AS n_collects, count(DISTINCT (root_pro_id, root_pub_id)) AS n_publications,
+       count(*) FILTER (WHERE recipient_type = 1) AS n_mirror, sum(amount) AS spent
+FROM ledger GROUP BY ALL
+"""
+REPORT_SQL["collector_daily_activity"] = COLLECTOR_DAILY_ACTIVITY_SQL

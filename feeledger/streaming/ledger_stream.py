@@ -179,3 +179,32 @@ def incremental_runs(spark: SparkSession, folder: str, runs: int = 4,
 def fee_ledger_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The upsert sink after scheduled incremental runs over the whole topic."""
     return incremental_runs(spark, folder).sink(UPSERT).read()
+
+
+STATE_TABLES = ("admitted", "pubs", "dims", "waiting", "released", "emitted", "rejects",
+                "lookup_rejects")
+
+
+def state_sizes(state: StreamState) -> DataFrame:
+    """Rows each state table gained in each micro-batch and holds in total after it."""
+    from pyspark.sql import Window
+
+    parts = []
+    for table in STATE_TABLES:
+        rows = state.read(table, 1 << 30)
+        if rows is None:
+            continue
+        parts.append(rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_added"))
+                     .withColumn("state_table", F.lit(table)))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    running = Window.partitionBy("state_table").orderBy("batch_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return out.select("batch_id", "state_table", "rows_added",
+                      F.sum("rows_added").over(running).alias("rows_total"))
+
+
+def stream_state_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth of the streaming ledger's state per micro-batch, to watch the join state."""
+    return state_sizes(stream_run(spark, folder).state(spark))
