@@ -87,3 +87,19 @@ def test_top_publications_match_sql(spark, data_dir):
     assert len(merged) == len(got) == len(want)
     assert (merged["root_pro_id_s"] == merged["root_pro_id_o"]).all()
     assert (merged["root_pub_id_s"] == merged["root_pub_id_o"]).all()
+
+
+def test_large_input_paths_give_the_same_ledger(spark, data_dir):
+    """Salted root join, shuffled as-of lookups and no broadcast hints, forced on."""
+    from feeledger.plans.ledger import LedgerOptions, run_ledger
+
+    folder = f"{data_dir}/sf0.001"
+    options = LedgerOptions(broadcast_limit=0, heavy_min_rows=20, heavy_max_keys=8, salts=4,
+                            block_range=50_000)
+    got = run_ledger(spark, folder, options).ledger(spark).toPandas()
+    want = duck(folder).execute(fee_ledger_sql()).df()
+    merged = got.merge(want, on=KEY, suffixes=("_s", "_o"))
+    assert len(merged) == len(got) == len(want)
+    for col in ("amount", "pform_addr", "pform_rate", "decimals", "origin_amount"):
+        for a, b in zip(merged[f"{col}_s"], merged[f"{col}_o"]):
+            assert same(a, b) or (a is None and b is None) or (a != a and b != b), col
