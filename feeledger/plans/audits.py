@@ -46,8 +46,12 @@ IDENTITY_OUT = ("event_type", "profile_id", "pub_id", "transaction_hash", "log_i
 
 def _content(event_type: Column) -> Column:
     """The typed values the ledger uses from an event, per event type."""
+    mirror = ~((F.col("profile_id") == F.col("root_profile_id"))
+               & (F.col("pub_id") == F.col("root_pub_id")))
+    # As classified: the referral only counts for mirror collects.
     collect = F.struct("collector", "profile_id", "pub_id", "root_profile_id", "root_pub_id",
-                       "block_number", "hash", "log_index", "tx_index", "referral", "ts")
+                       "block_number", "hash", "log_index", "tx_index",
+                       F.when(mirror, F.col("referral")).alias("mirr_addr"), "ts")
     publication = F.struct("collect_module", "payload")
     log = F.struct("currency", "decimals", "block_number", "tx_index", "new_treasury",
                    "new_treasury_fee", "ts")

@@ -46,4 +46,6 @@ def reject_replay(spark: SparkSession, folder: str) -> DataFrame:
                              "_bound", LedgerOptions().broadcast_limit, sum(sizes.values()))
     replayable = bounded.where(F.col("reject_reason").isin(*REPLAYABLE)).select(
         "pro_id", "hash", "log_idx")
-    return to_ledger(full).join(replayable, ["pro_id", "hash", "log_idx"], "left_semi")
+    ledger = to_ledger(full)
+    return ledger.join(replayable, ["pro_id", "hash", "log_idx"], "left_semi").select(
+        *ledger.columns)

@@ -70,3 +70,16 @@ def test_reconcile_statuses(spark, odd):
     assert rec.count() >= fee_ledger(spark, odd).count()
     statuses = {r.status for r in audits.ledger_reconcile(spark, odd).select("status").distinct().collect()}
     assert statuses <= {"new", "same", "changed", "orphan"}
+
+
+def test_conflicts_and_overlap_are_consistent(spark, odd):
+    conflicts = audits.duplicate_conflicts(spark, odd)
+    assert conflicts.where("n_variants < 2 OR n_occurrences < n_variants").count() == 0
+    overlap = audits.snapshot_topic_overlap(spark, odd)
+    assert overlap.where("n_topic < 1").count() == 0
+    # Collects and change logs count the same occurrences in both views.
+    firsts = flow.dedup_first(spark, odd).where("event_type <> 'polygon_lens_publication'")
+    others = conflicts.where("event_type <> 'polygon_lens_publication'")
+    joined = others.join(firsts, ["event_type", "transaction_hash", "log_index"])
+    assert joined.count() == others.count()
+    assert joined.where("n_occurrences <> n_seen").count() == 0
