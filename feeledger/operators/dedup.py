@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.constants import DEDUP_RETENTION_SECONDS
-from feeledger.sources.ordering import ARRIVAL_COLUMNS, arrival_key
+from feeledger.sources.ordering import arrival_key
 
 
 def first_wins(events: DataFrame, keys: list[str], count_name: str | None = "n_seen",
@@ -127,4 +127,4 @@ def _expiring_rounds(occ: DataFrame, keys: list[str], payload: list[str],
     return out
 
 
-__all__ = ["first_wins", "expiring", "ARRIVAL_COLUMNS"]
+__all__ = ["first_wins", "expiring"]

@@ -33,7 +33,6 @@ from feeledger.operators.joins import (
     DEFAULT_BROADCAST_LIMIT,
     asof_lookup,
     heavy_keys,
-    holds_at_most,
     latest_per_key,
     maybe_broadcast,
     salted_join,
@@ -41,7 +40,7 @@ from feeledger.operators.joins import (
 from feeledger.operators.envelopes import REJECTED
 from feeledger.plans.staging import Staged, stage
 from feeledger.session import new_run_dir
-from feeledger.sources.ordering import ARRIVAL_COLUMNS, arrival_key, newest_first_rank
+from feeledger.sources.ordering import ARRIVAL_COLUMNS, newest_first_rank
 from feeledger.sources.tables import read_table
 
 FACT_CARRY = ("topic_partition", "topic_offset", "kafka_ts", *ARRIVAL_COLUMNS)
@@ -106,10 +105,6 @@ def join_root_publication(spark: SparkSession, collects: DataFrame, terms: DataF
                        options.salts, salt_source=["hash", "log_idx"]).drop("_pk", "_pu")
 
 
-def currency_log(events: DataFrame) -> DataFrame:
-    return events.where(F.col("event_type") == CURRENCY)
-
-
 def latest_currency(currencies: DataFrame) -> DataFrame:
     """Decimals of each currency from its newest registration (not as-of)."""
     return latest_per_key(currencies, ["currency"], ["decimals"],
@@ -247,5 +242,5 @@ def fee_ledger_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = ["LedgerOptions", "classify_collects", "publication_terms", "join_root_publication",
-           "latest_currency", "enrich", "to_ledger", "run_ledger", "fee_ledger",
-           "holds_at_most", "arrival_key"]
+           "latest_currency", "log_sizes", "enrich", "to_ledger", "run_ledger", "fee_ledger",
+           "fee_ledger_rejects", "lookup_rejects"]

@@ -3,8 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
-
 from feeledger.operators.dedup import expiring, first_wins
 
 DAY = 86400

@@ -1,7 +1,5 @@
 """Scaling and the three-way split, compared exactly."""
 
-from pyspark.sql import functions as F
-
 from feeledger.operators.fees import scale_amount, split_fees
 
 # raw, decimals, rate, referral fee, mirror -> amount, plt, mirr, origin
