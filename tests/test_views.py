@@ -83,3 +83,20 @@ def test_conflicts_and_overlap_are_consistent(spark, odd):
     joined = others.join(firsts, ["event_type", "transaction_hash", "log_index"])
     assert joined.count() == others.count()
     assert joined.where("n_occurrences <> n_seen").count() == 0
+
+
+def test_periods_match_a_direct_search(spark, odd):
+    logs = flow.dimension_logs(spark, odd).collect()
+    for log, value, query in (("treasury", "new_treasury", audits.treasury_periods),
+                              ("treasury_fee", "new_treasury_fee", audits.fee_rate_periods)):
+        changes = [r for r in logs if r.log == log]
+        positions = sorted({(r.block_number, r.transaction_index) for r in changes})
+        expected = {}
+        for i, pos in enumerate(positions):
+            eligible = [r for r in changes if (r.block_number, r.transaction_index) <= pos]
+            best = min(eligible, key=lambda r: (-r.timestamp, r.arrival_seq))
+            nxt = positions[i + 1] if i + 1 < len(positions) else (None, None)
+            expected[pos] = (nxt, getattr(best, value))
+        got = {(r.from_block, r.from_tx): ((r.to_block, r.to_tx), r[4])
+               for r in query(spark, odd).collect()}
+        assert got == expected, log
