@@ -54,3 +54,23 @@ def test_expiring_random_both_paths(spark):
     expected = brute_expiring(occ, 7 * DAY)
     assert run_expiring(spark, occ, 10000) == expected
     assert run_expiring(spark, occ, 5) == expected
+
+
+def test_expiring_on_topic_matches_brute_force(spark, data_dir):
+    from feeledger.plans import audits
+    from feeledger.plans.staging import stage
+
+    folder = f"{data_dir}/sf0.01"
+    parsed = stage(spark, folder).parsed(spark)
+    occ = parsed.where("status = 'ok' AND event_type = 'polygon_lens_collect' "
+                       "AND origin = 'topic'").select(
+        "hash", "log_index", "kafka_ts", "topic_partition", "topic_offset").collect()
+    last, kept = {}, set()
+    for r in sorted(occ, key=lambda r: (r.kafka_ts, r.topic_partition, r.topic_offset)):
+        key = (r.hash, r.log_index)
+        if key not in last or (r.kafka_ts - last[key]).total_seconds() >= 7 * DAY:
+            last[key] = r.kafka_ts
+            kept.add((r.topic_partition, r.topic_offset))
+    got = audits.dedup_expiring(spark, folder).collect()
+    assert len(got) == len(kept)
+    assert {(r.topic_partition, r.topic_offset) for r in got} == kept
