@@ -103,3 +103,24 @@ def test_large_input_paths_give_the_same_ledger(spark, data_dir):
     for col in ("amount", "pform_addr", "pform_rate", "decimals", "origin_amount"):
         for a, b in zip(merged[f"{col}_s"], merged[f"{col}_o"]):
             assert same(a, b) or (a is None and b is None) or (a != a and b != b), col
+
+
+def test_quantiles_and_distinct_estimates_within_bounds(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    ledger = fee_ledger(spark, folder).toPandas()
+    for r in reports.approx_amount_quantiles(spark, folder).collect():
+        values = sorted(ledger.loc[ledger.currency == r.currency, "amount"])
+        assert r.n == len(values)
+        slack = max(1, math.ceil(0.01 * r.n))
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * r.n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= slack
+    exact = ledger.dropna(subset=["collector"]).groupby(
+        ["root_pro_id", "root_pub_id"])["collector"].nunique()
+    for r in reports.approx_distinct_collectors(spark, folder).collect():
+        truth = exact.get((r.root_pro_id, r.root_pub_id), 0)
+        if truth < 100:
+            assert r.n_collectors_est == truth
+        else:
+            assert abs(r.n_collectors_est - truth) <= 0.05 * truth
