@@ -227,8 +227,10 @@ def heavy_hitter_roots(spark: SparkSession, folder: str, k: int = 20,
         (F.col("root_profile_id").cast("bigint") * F.lit(4294967296)
          + F.col("root_pub_id").cast("bigint")).alias("_key"))
     top = packed.agg(F.expr(f"approx_top_k(_key, {int(k)}, {int(max_items_tracked)})")
-                     .alias("_top"))
-    items = top.select(F.explode("_top").alias("_i"))
+                     .alias("_top"), F.count(F.lit(1)).alias("_total"))
+    items = top.select(F.explode("_top").alias("_i"), "_total")
+    # The sketch always returns k items; roots estimated below N / (2k) are not heavy.
+    items = items.where(F.col("_i.count") >= F.col("_total") / F.lit(2 * int(k)))
     key = F.col("_i.item")
     return items.select(F.floor(key / F.lit(4294967296)).cast("int").alias("root_pro_id"),
                         F.pmod(key, F.lit(4294967296)).cast("int").alias("root_pub_id"),

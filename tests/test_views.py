@@ -100,3 +100,21 @@ def test_periods_match_a_direct_search(spark, odd):
         got = {(r.from_block, r.from_tx): ((r.to_block, r.to_tx), r[4])
                for r in query(spark, odd).collect()}
         assert got == expected, log
+
+
+def test_heavy_hitters_within_bounds(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    k = 20
+    truth = {(r.root_pro_id, r.root_pub_id): r.n_collects
+             for r in audits.root_collect_counts(spark, folder).collect()}
+    total = sum(truth.values())
+    err = 0.001 * total
+    got = {(r.root_pro_id, r.root_pub_id): r.n_est
+           for r in audits.heavy_hitter_roots(spark, folder, k).collect()}
+    assert len(got) <= k
+    for key, n in truth.items():
+        if n >= total / k:
+            assert key in got
+    for key, est in got.items():
+        assert abs(est - truth[key]) <= err
+        assert truth[key] >= total / (2 * k) - err
