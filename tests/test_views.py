@@ -118,3 +118,29 @@ def test_heavy_hitters_within_bounds(spark, data_dir):
     for key, est in got.items():
         assert abs(est - truth[key]) <= err
         assert truth[key] >= total / (2 * k) - err
+
+
+def test_registry_and_late_arrivals_match_direct_passes(spark, odd):
+    logs = [r for r in flow.dimension_logs(spark, odd).collect() if r.log == "currency"]
+    expected = {}
+    for r in logs:
+        best = expected.get(r.currency)
+        rank = (-r.timestamp, r.arrival_seq)
+        if best is None or rank < best[0]:
+            expected[r.currency] = (rank, r.decimals)
+    got = {r.currency: (r.decimals, r.n_registrations, r.first_ts, r.last_ts)
+           for r in audits.currency_registry(spark, odd).collect()}
+    assert set(got) == set(expected)
+    for cur, (_, decimals) in expected.items():
+        rows = [r for r in logs if r.currency == cur]
+        assert got[cur] == (decimals, len(rows), min(r.timestamp for r in rows),
+                            max(r.timestamp for r in rows))
+
+    from feeledger.plans.staging import stage
+
+    firsts = stage(spark, odd).events_of(spark, "polygon_lens_collect").collect()
+    late = {(r.hash, r.log_index): int((r.kafka_ts.replace(tzinfo=dt.timezone.utc).timestamp()
+                                        - r.ts)) for r in firsts
+            if r.kafka_ts.replace(tzinfo=dt.timezone.utc).timestamp() - r.ts > 3600}
+    got_late = {(r.hash, r.log_idx): r.lag_s for r in audits.late_arrivals(spark, odd).collect()}
+    assert got_late == late
