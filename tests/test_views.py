@@ -144,3 +144,39 @@ def test_registry_and_late_arrivals_match_direct_passes(spark, odd):
             if r.kafka_ts.replace(tzinfo=dt.timezone.utc).timestamp() - r.ts > 3600}
     got_late = {(r.hash, r.log_idx): r.lag_s for r in audits.late_arrivals(spark, odd).collect()}
     assert got_late == late
+
+
+def test_unregistered_and_rate_block_pairs_match_direct_passes(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    terms = flow.fee_terms(spark, folder).collect()
+    joined = flow.join_root_publication(spark, folder).collect()
+    logs = flow.dimension_logs(spark, folder).collect()
+    registered = {r.currency for r in logs if r.log == "currency"}
+    expected = {}
+    for t in terms:
+        if t.currency not in registered:
+            expected.setdefault(t.currency, [0, 0])[0] += 1
+    for j in joined:
+        if j.currency in expected:
+            expected[j.currency][1] += 1
+    got = {r.currency: [r.n_publications, r.n_collects]
+           for r in audits.unregistered_currencies(spark, folder).collect()}
+    assert got == expected
+
+    changes = {(r.block_number, r.transaction_index) for r in logs if r.log == "treasury_fee"}
+    facts = flow.asof_treasury_fee(spark, folder).collect()
+    rate = {(f.pro_id, f.hash, f.log_idx): f.pform_rate for f in facts}
+    scaled = flow.classify_collects_view(spark, folder).collect()
+    keys = {(j.pro_id, j.hash, j.log_idx) for j in joined}
+    pairs = set()
+    for c in scaled:
+        key = (c.pro_id, c.hash, c.log_idx)
+        if key not in keys:
+            continue
+        for blk, tx in changes:
+            if blk == c.blk_num:
+                side = "before" if c.idx < tx else "at_or_after"
+                pairs.add((*key, tx, side, rate.get(key)))
+    got_pairs = {(r.pro_id, r.hash, r.log_idx, r.change_tx, r.side, r.pform_rate)
+                 for r in audits.fee_change_block_collects(spark, folder).collect()}
+    assert got_pairs == pairs
