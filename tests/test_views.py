@@ -180,3 +180,18 @@ def test_unregistered_and_rate_block_pairs_match_direct_passes(spark, data_dir):
     got_pairs = {(r.pro_id, r.hash, r.log_idx, r.change_tx, r.side, r.pform_rate)
                  for r in audits.fee_change_block_collects(spark, folder).collect()}
     assert got_pairs == pairs
+
+
+def test_waiting_collects_agree_with_conservation(spark, odd):
+    waiting = audits.waiting_collects(spark, odd)
+    outcomes = {r.outcome: r.n for r in audits.row_conservation(spark, odd).collect()}
+    assert waiting.count() == outcomes["waiting"]
+    states = {r.root_state for r in waiting.select("root_state").distinct().collect()}
+    assert states <= {"free", "rejected", "absent"}
+    paid = {(r.profile_id, r.pub_id) for r in flow.paid_publications(spark, odd).collect()}
+    snapshot = read_table(spark, odd, "publication_snapshot").select("profileId", "pubId")
+    snap_keys = {(r.profileId, r.pubId) for r in snapshot.collect()}
+    for r in waiting.collect():
+        assert (r.root_pro_id, r.root_pub_id) not in paid
+        if r.root_state == "absent":
+            assert (r.root_pro_id, r.root_pub_id) not in snap_keys
