@@ -195,3 +195,12 @@ def test_waiting_collects_agree_with_conservation(spark, odd):
         assert (r.root_pro_id, r.root_pub_id) not in paid
         if r.root_state == "absent":
             assert (r.root_pro_id, r.root_pub_id) not in snap_keys
+
+
+def test_replayed_rejects_are_ledger_rows(spark, data_dir):
+    from feeledger.plans.replay import reject_replay
+
+    folder = f"{data_dir}/sf0.01"
+    replayed = reject_replay(spark, folder)
+    assert replayed.count() > 0
+    assert replayed.exceptAll(fee_ledger(spark, folder)).count() == 0
