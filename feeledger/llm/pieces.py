@@ -14,6 +14,7 @@ with byte fallback and without text normalisation; others are refused.
 from __future__ import annotations
 
 import codecs
+import os
 import re
 from functools import cache
 
@@ -147,7 +148,10 @@ class PieceCodec:
         return text[1:] if ids and self.texts[ids[0]][:1] == b" " and ids[0] not in self.bytes else text
 
 
-codec = cache(PieceCodec)
+@cache
+def codec(path: str) -> PieceCodec:
+    """One codec for each model file and worker process."""
+    return PieceCodec(path)
 
 
 def piece_ids(text: str | Column, model: str) -> Column:
@@ -185,6 +189,11 @@ def encoded_and_back(docs: DataFrame, model: str, key: str = "doc_id") -> DataFr
                        F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def document_pieces(spark: SparkSession, folder: str, model: str) -> DataFrame:
+def default_model() -> str:
+    """The model file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Ids of every document and the text they stand for, as digests."""
-    return encoded_and_back(read_table(spark, folder, "documents"), model)
+    return encoded_and_back(read_table(spark, folder, "documents"), model or default_model())

@@ -20,6 +20,7 @@ without blocks.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -32,6 +33,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feeledger.llm.id_coder import decode_ids, encode_ids
+from feeledger.session import new_run_dir
+from feeledger.sources.tables import read_table
 
 BLOCK_IDS = 1 << 19
 _CACHED = 300_000
@@ -164,3 +167,16 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id", with_i
     return (rows.join(F.broadcast(spark.createDataFrame(starts, "part int, before bigint")), "part")
             .select(F.col("key").alias(key), (F.col("before") + F.col("place")).alias("start"),
                     "n_tokens", "ids_crc32", *["ids"] * with_ids))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None,
+                    end_id: int = 2) -> DataFrame:
+    """Write the token files of all documents, read them back, and list what they hold.
+
+    ``tokenizer`` defaults to the word tokenizer in the folder that the environment
+    variable TOKENIZER_DIR names.
+    """
+    path = new_run_dir(spark, "tokens")
+    write_token_files(read_table(spark, folder, "documents"), path,
+                      tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id)
+    return read_token_files(spark, path, with_ids=False)
