@@ -66,6 +66,7 @@ class PieceCodec:
         breaks = "" if any("\n" in p for p in plain) else "\n"
         self.words = re.compile(f"{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+" + "|\n" * bool(breaks))
         self.known: dict[str, bytes] = {}
+        self.opening = {i for p, i in plain.items() if p.startswith(SPACE)}
         self.texts = [b" \xe2\x81\x87 " if model.is_unknown(i) else b"" if i in special else
                       bytes([self.bytes.index(i)]) if model.is_byte(i) else
                       model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(count)]
@@ -145,7 +146,7 @@ class PieceCodec:
     def decode(self, ids: list[int]) -> str:
         """The text of one list of ids."""
         text = b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "each_byte")
-        return text[1:] if ids and self.texts[ids[0]][:1] == b" " and ids[0] not in self.bytes else text
+        return text[1:] if ids and ids[0] in self.opening else text
 
 
 @cache

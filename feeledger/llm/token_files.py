@@ -37,7 +37,7 @@ from feeledger.session import new_run_dir
 from feeledger.sources.tables import read_table
 
 BLOCK_IDS = 1 << 19
-_CACHED = 300_000
+_CACHED = 600_000
 _SCHEMA = "part int, block int, first bigint, keys array<bigint>, sizes array<int>, body binary"
 _tokenizers: dict[str, tuple] = {}
 
@@ -47,7 +47,9 @@ class TextEncoder:
 
     Texts are cut at single spaces and line ends. That is exact for tokenizers that drop
     white space and never join across it; ``separable`` tells whether one does so, and
-    others, as well as texts holding a special token, are encoded whole.
+    others, as well as texts holding a special token, are encoded whole. If case makes no
+    difference and words of ASCII letters stand alone (``plain_words``), such words go to
+    the tokenizer's model directly, without its normaliser.
     """
 
     def __init__(self, path: str):
@@ -59,11 +61,41 @@ class TextEncoder:
         self.separable = all(
             self._whole(a + b) == self._whole(a) + self._whole(b)
             for a in ("Word", "x1,", "é's") for b in (" word", "\nX", " 's", "  ..."))
+        self.plain_words = self.separable and all(
+            self._whole(w) == self._word(w.lower()) and all(
+                self._whole(w + mark) == self._whole(w) + self._whole(mark) for mark in ".,")
+            for w in ("Word", "encyclopaedias", "QZXJ", "a"))
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, np.uint32).tobytes()
 
+    def _word(self, word: str) -> bytes:
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], np.uint32).tobytes()
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode pieces that were not seen before."""
+        known, odd = self.known, []
+        for piece in pieces:
+            core = piece[:-1] if piece[-1] in ".," else piece
+            if not (self.plain_words and core.isascii() and core.isalpha()):
+                odd.append(piece)
+                continue
+            low = core.lower()
+            found = known.get(low)
+            if found is None:
+                found = known[low] = self._word(low)
+            known[piece] = found if core is piece else found + self._mark(piece[-1])
+        for low in range(0, len(odd), 10_000):
+            some = odd[low:low + 10_000]
+            for piece, made in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                known[piece] = np.array(made.ids, np.uint32).tobytes()
+
+    def _mark(self, mark: str) -> bytes:
+        if mark not in self.known:
+            self.known[mark] = self._whole(mark)
+        return self.known[mark]
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, as unsigned 32-bit integers."""
         if not self.separable:
@@ -71,11 +103,7 @@ class TextEncoder:
         if len(self.known) > _CACHED:
             self.known = {"": b""}
         cut = [None if self.special.search(t) else t.replace("\n", " ").split(" ") for t in texts]
-        new = list({piece for pieces in cut if pieces for piece in pieces} - self.known.keys())
-        for low in range(0, len(new), 10_000):
-            some = new[low:low + 10_000]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, np.uint32).tobytes()
+        self._learn({piece for pieces in cut if pieces for piece in pieces} - self.known.keys())
         get = self.known.__getitem__
         return [self._whole(t) if pieces is None else b"".join(map(get, pieces))
                 for t, pieces in zip(texts, cut)]
