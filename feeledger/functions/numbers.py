@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-HEX_WORD = r"^[0-9a-f]{64}$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
+HEX_WORD = r"\A[0-9a-f]{64}\z"
 
 
 def integer_or_null(text: Column, kind: str = "int") -> Column:
@@ -83,3 +83,8 @@ def scale_to_double(amount_raw: Column, decimals: Column) -> Column:
     """
     text = F.concat(amount_raw, F.lit("E-"), decimals.cast("string"))
     return F.when(decimals >= 0, text.try_cast("double"))
+
+
+def utc_date(seconds: Column) -> Column:
+    """The UTC date of a number of seconds since 1970, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))

@@ -87,11 +87,17 @@ def parse_envelope(value: Column) -> Column:
 
 
 def envelope_checks(env: Column, value: Column) -> tuple[Column, Column]:
-    """(valid, ts_ms): a valid envelope is a JSON object with a type and an object
-    ``data``; its timestamp is absent, null or an integer (seconds)."""
+    """(valid, ts_ms): a valid envelope is one JSON object, with nothing after it, that has
+    a string ``type`` and an object ``data``; its timestamp is absent, null or an integer
+    (seconds)."""
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    # Numbers and other values reach a string field as their text; look closer at those.
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.type", "variant"))
+    text_type = F.when(env["type"].rlike(r"\A([-0-9\[{]|true\z|false\z)"), kind == "STRING").otherwise(True)
     ts_seconds = integer_or_null(env["timestamp"], "bigint")
     ts_ms = F.try_multiply(ts_seconds, F.lit(1000).cast("bigint"))
     valid = (value.isNotNull() & env.isNotNull() & env[CORRUPT].isNull()
+             & alone & text_type
              & env["type"].isNotNull() & env["data"].isNotNull()
              & (env["timestamp"].isNull() | ts_ms.isNotNull()))
     return F.coalesce(valid, F.lit(False)), ts_ms

@@ -21,8 +21,8 @@ DEFAULT_BROADCAST_LIMIT = 1_000_000
 
 
 def holds_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows."""
+    return df.count() <= limit
 
 
 def maybe_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
@@ -30,18 +30,17 @@ def maybe_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> Data
     return F.broadcast(df) if holds_at_most(df, limit) else df
 
 
-def heavy_keys(spark: SparkSession, facts: DataFrame, keys: list[str], max_keys: int = 64,
-               min_rows: int = 100_000) -> DataFrame:
-    """The largest keys holding more than ``min_rows`` facts, at most ``max_keys`` of them.
+def heavy_keys(spark: SparkSession, facts: DataFrame, keys: list[str],
+               min_rows: int = 100_000, share: float = 0.001) -> DataFrame:
+    """All keys holding more than ``min_rows`` facts and more than ``share`` of them.
 
     Counting is a partial aggregation, so a hot key costs one row per task before the
-    shuffle, and the top-k keeps ``max_keys`` rows per task. The result is bounded by
-    construction and safe to broadcast. A heavy key left out by the cap still joins
-    correctly, only without being split.
+    shuffle. At most ``1 / share`` keys can qualify, so the result is bounded by
+    construction and safe to broadcast.
     """
     counts = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.where(F.col("_n") > min_rows).orderBy(F.col("_n").desc()).limit(max_keys)
-    rows = top.select(*keys).collect()
+    least = max(min_rows, share * (counts.agg(F.sum("_n")).first()[0] or 0))
+    rows = counts.where(F.col("_n") > least).select(*keys).collect()
     return spark.createDataFrame(rows, facts.select(*keys).schema)
 
 

@@ -24,6 +24,7 @@ from feeledger.constants import (
 )
 from feeledger.functions.numbers import scale_to_double
 from feeledger.operators.envelopes import FREE, OK, REJECTED
+from feeledger.functions.numbers import utc_date
 from feeledger.operators.joins import (
     asof_lookup,
     heavy_keys,
@@ -117,7 +118,7 @@ def topic_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     parsed = stage(spark, folder).parsed(spark).where(F.col("origin") == "topic")
     kind = F.when(F.col("reject_reason") == BAD_ENVELOPE, F.lit(BAD_ENVELOPE)).otherwise(
         F.col("event_type"))
-    return (parsed.select(F.to_date(F.col("kafka_ts")).alias("day"), kind.alias("kind"),
+    return (parsed.select(utc_date(F.unix_seconds("kafka_ts")).alias("day"), kind.alias("kind"),
                           "topic_partition", "topic_offset")
             .groupBy("day", "kind").agg(
                 F.count(F.lit(1)).alias("n"),
@@ -147,7 +148,7 @@ def waiting_collects(spark: SparkSession, folder: str,
     paid = staged.events_of(spark, PUBLICATION).select(
         F.col("profile_id").alias("_pk"), F.col("pub_id").alias("_pu"))
     heavy = heavy_keys(spark, collects, ["root_pro_id", "root_pub_id"],
-                       options.heavy_max_keys, options.heavy_min_rows)
+                       options.heavy_min_rows)
     heavy = heavy if heavy.take(1) else None
     waiting = salted_join(collects, paid, ["root_pro_id", "root_pub_id"], ["_pk", "_pu"],
                           heavy, options.salts, ["hash", "log_idx"], how="left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feeledger.constants import PUBLICATION, PUBLICATION_SNAPSHOT
 from feeledger.operators.dedup import first_wins
-from feeledger.operators.envelopes import FREE, OK
+from feeledger.operators.envelopes import FREE, OK, REJECTED
 from feeledger.plans.staging import stage
 from feeledger.sources.tables import read_table
 
@@ -30,8 +30,8 @@ ROOT, MISSING, CYCLE = "root", "missing", "cycle"
 def publication_pointers(spark: SparkSession, folder: str) -> DataFrame:
     """First occurrence per publication key, paid or free, with the key it points to.
 
-    The snapshot table is read whole (it carries the pointer columns) and ranks before
-    topic occurrences that pass validation.
+    The snapshot table carries the pointer columns; its rows rank before topic occurrences.
+    Rows of either that fail validation are left out.
     """
     snap = read_table(spark, folder, PUBLICATION_SNAPSHOT).select(
         F.col("profileId").try_cast("int").alias("pid"), F.col("pubId").alias("uid"),
@@ -39,9 +39,11 @@ def publication_pointers(spark: SparkSession, folder: str) -> DataFrame:
         F.col("pubIdPointed").alias("puid"),
         F.lit(0).alias("arr_src"), F.lit(None).cast("timestamp").alias("arr_ts"),
         F.lit(-1).alias("arr_part"), F.col("id").alias("arr_off"))
-    parsed = stage(spark, folder).parsed(spark).where(
-        (F.col("event_type") == PUBLICATION) & F.col("status").isin(OK, FREE)
-        & (F.col("origin") == "topic"))
+    publications = stage(spark, folder).parsed(spark).where(F.col("event_type") == PUBLICATION)
+    refused = publications.where((F.col("origin") != "topic") & (F.col("status") == REJECTED)).select(
+        F.col("profile_id").alias("pid"), F.col("pub_id").alias("uid"))
+    snap = snap.join(refused, ["pid", "uid"], "left_anti")
+    parsed = publications.where(F.col("status").isin(OK, FREE) & (F.col("origin") == "topic"))
     topic = parsed.select(
         F.col("profile_id").alias("pid"), F.col("pub_id").alias("uid"),
         F.col("pointed_profile_id").alias("ppid"), F.col("pointed_pub_id").alias("puid"),

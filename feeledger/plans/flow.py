@@ -32,11 +32,16 @@ REJECT_COLUMNS = ("reject_reason", "record", "source", "topic_partition", "topic
 LOG_NAMES = {CURRENCY: "currency", TREASURY: "treasury", TREASURY_FEE: "treasury_fee"}
 
 
-def event_source(spark: SparkSession, folder: str, start=-1) -> DataFrame:
-    """The landed topic read from a start position (-1 earliest by default)."""
+def event_source(spark: SparkSession, folder: str, start) -> DataFrame:
+    """The landed topic read from a start position, which must be given."""
     return read_event_source(spark, folder, start)
 
 
+def whole_event_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed topic read from its earliest row."""
+    return event_source(spark, folder, start=-1)
+
+
 def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Paid publications of the snapshot (the change logs are read whole elsewhere)."""
     return read_snapshot_publications(spark, folder)

@@ -41,7 +41,7 @@ from feeledger.operators.envelopes import REJECTED
 from feeledger.plans.staging import Staged, stage
 from feeledger.session import new_run_dir
 from feeledger.sources.ordering import ARRIVAL_COLUMNS, newest_first_rank
-from feeledger.sources.tables import read_table
+from feeledger.sources.tables import folder_version, read_table
 
 FACT_CARRY = ("topic_partition", "topic_offset", "kafka_ts", *ARRIVAL_COLUMNS)
 JOINED_COLUMNS = ("pro_id", "hash", "log_idx", "root_pro_id", "root_pub_id", "pub_type",
@@ -53,7 +53,6 @@ class LedgerOptions:
     """Tuning of the ledger joins; the defaults suit large inputs."""
 
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
-    heavy_max_keys: int = 64
     heavy_min_rows: int = 100_000
     salts: int = 32
     block_range: int = 100_000
@@ -95,7 +94,7 @@ def join_root_publication(spark: SparkSession, collects: DataFrame, terms: DataF
                           options: LedgerOptions) -> DataFrame:
     """Inner many-to-one join of collects to the terms of their root publication."""
     heavy = heavy_keys(spark, collects, ["root_pro_id", "root_pub_id"],
-                       options.heavy_max_keys, options.heavy_min_rows)
+                       options.heavy_min_rows)
     heavy = heavy if heavy.take(1) else None
     dim = terms.select(
         F.col("profile_id").alias("_pk"), F.col("pub_id").alias("_pu"), "pub_type",
@@ -176,7 +175,7 @@ class LedgerRun:
 
 
 _LOCK = threading.Lock()
-_RUNS: dict[tuple[str, str], LedgerRun] = {}
+_RUNS: dict[tuple[str, str, int], LedgerRun] = {}
 
 
 def build_enriched(spark: SparkSession, staged: Staged, options: LedgerOptions) -> DataFrame:
@@ -193,8 +192,8 @@ def build_enriched(spark: SparkSession, staged: Staged, options: LedgerOptions)
 
 def run_ledger(spark: SparkSession, folder: str, options: LedgerOptions | None = None
                ) -> LedgerRun:
-    """Stage ``folder`` and write the enriched facts (once per application)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    """Stage ``folder`` and write the enriched facts (once per application and state of the folder)."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), folder_version(spark, folder))
     with _LOCK:
         if options is None and key in _RUNS:
             return _RUNS[key]

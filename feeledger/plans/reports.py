@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feeledger.functions.numbers import utc_date
 from feeledger.plans.ledger import fee_ledger
 
 
 def _day(ts_seconds: str = "timestamp"):
-    return F.to_date(F.timestamp_seconds(F.col(ts_seconds))).alias("day")
+    """The UTC date of an epoch time, whatever the session's time zone."""
+    return utc_date(F.col(ts_seconds)).alias("day")
 
 
 def author_earnings_of(ledger: DataFrame) -> DataFrame:

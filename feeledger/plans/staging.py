@@ -28,7 +28,7 @@ from feeledger.session import new_run_dir
 from feeledger.constants import TOPIC_TABLE
 from feeledger.sources.history import union_history_live, with_arrival_seq
 from feeledger.sources.snapshot import snapshot_to_events
-from feeledger.sources.tables import read_table
+from feeledger.sources.tables import folder_version, read_table
 from feeledger.sources.ordering import ARRIVAL_COLUMNS
 
 CARRIED = ("origin", "source", "topic_partition", "topic_offset", "kafka_ts", "ts_ms",
@@ -38,7 +38,7 @@ PARSED_COLUMNS = (*CARRIED, *EVENT_COLUMNS, *IDENTITY_COLUMNS[1:], "reject_reaso
 
 
 _LOCK = threading.RLock()
-_STAGED: dict[tuple[str, str], "Staged"] = {}
+_STAGED: dict[tuple[str, str, int], "Staged"] = {}
 _SEQUENCED: set[str] = set()
 
 
@@ -116,8 +116,8 @@ def dedup_events(parsed: DataFrame) -> DataFrame:
 
 
 def stage(spark: SparkSession, folder: str, run_dir: str | None = None) -> Staged:
-    """Write ``parsed`` and ``events`` for ``folder`` (once per application)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    """Write ``parsed`` and ``events`` for ``folder`` (once per application and state of the folder)."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), folder_version(spark, folder))
     with _LOCK:
         if run_dir is None and key in _STAGED:
             return _STAGED[key]

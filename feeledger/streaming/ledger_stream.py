@@ -20,7 +20,7 @@ from feeledger.operators.sinks import INSERT_IF_ABSENT, UPSERT, Interrupted
 from feeledger.plans.sinks import current_target
 from feeledger.session import new_run_dir
 from feeledger.sources.snapshot import snapshot_to_events
-from feeledger.sources.tables import read_table
+from feeledger.sources.tables import folder_version, read_table
 from feeledger.sources.topic import land_for_replay, replay_stream
 from feeledger.streaming.state import AUTHOR_KEY, AUTHOR_SUMS, BatchHooks, StreamState, advance
 
@@ -61,7 +61,7 @@ class StreamRun:
 
 
 _LOCK = threading.Lock()
-_RUNS: dict[tuple[str, str], StreamRun] = {}
+_RUNS: dict[tuple[str, str, int], StreamRun] = {}
 
 
 def replay_through_stream(spark: SparkSession, folder: str,
@@ -99,7 +99,7 @@ def replay_through_stream(spark: SparkSession, folder: str,
 
 def stream_run(spark: SparkSession, folder: str) -> StreamRun:
     """The replay of ``folder`` shared by the stream queries of one application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), folder_version(spark, folder))
     with _LOCK:
         if key not in _RUNS:
             _RUNS[key] = replay_through_stream(spark, folder)
@@ -155,12 +155,22 @@ def incremental_runs(spark: SparkSession, folder: str, runs: int = 4,
 
     The topic's time span is cut into ``runs`` ranges; each run takes the rows of its
     range and carries dedup, waiting collects and change logs forward in the state
-    folder. Rerunning a range rewrites the same state and changes no sink.
+    folder. A later call with the same ``state_root`` takes only the rows that landed
+    since the last one, so a scheduler can call it again and again; without new rows it
+    changes nothing.
     """
     root = state_root or f"{new_run_dir(spark, 'incremental')}/state"
     state = StreamState(spark, root)
     state.ensure_tables(current_target(spark, folder))
-    topic = read_table(spark, folder, TOPIC_TABLE)
+    topic, first = read_table(spark, folder, TOPIC_TABLE), 0
+    done = state.read("progress", 1 << 30)
+    if done is not None and not done.isEmpty():
+        first = done.agg(F.max("batch_id")).first()[0] + 1
+        # One row for each partition of the topic.
+        taken = done.groupBy("topic_partition").agg(F.max("last_offset").alias("_taken"))
+        topic = (topic.join(F.broadcast(taken), "topic_partition", "left")
+                 .where(F.col("_taken").isNull() | (F.col("topic_offset") > F.col("_taken")))
+                 .select(*topic.columns))
     bounds = topic.agg(F.min("kafka_ts").alias("lo"), F.max("kafka_ts").alias("hi")).first()
     snapshot = snapshot_to_events(spark, folder)
     if bounds["lo"] is None:
@@ -172,7 +182,7 @@ def incremental_runs(spark: SparkSession, folder: str, runs: int = 4,
         rows = topic.where(F.col("kafka_ts") >= F.lit(start))
         if i < runs - 1:
             rows = rows.where(F.col("kafka_ts") < F.lit(lo + step * (i + 1)))
-        advance(state, rows, i, snapshot if i == 0 else None)
+        advance(state, rows, first + i, snapshot if first + i == 0 else None)
     return state
 
 

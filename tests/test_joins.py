@@ -54,7 +54,7 @@ def test_salted_join_equals_plain_join(spark):
     dims = [(f"k{i}", i) for i in range(15)] + [("hot", 99)]
     f = spark.createDataFrame(facts, "id int, key string")
     d = spark.createDataFrame(dims, "dkey string, v int")
-    heavy = heavy_keys(spark, f, ["key"], max_keys=4, min_rows=100)
+    heavy = heavy_keys(spark, f, ["key"], min_rows=100)
     assert [r.key for r in heavy.collect()] == ["hot"]
     salted = salted_join(f, d, ["key"], ["dkey"], heavy, salts=8, salt_source=["id"])
     plain = f.join(d, f.key == d.dkey)
