@@ -64,7 +64,8 @@ REQUIRED = {
                    "newTreasuryFee": "bigint", "transactionHash": None, "logIndex": "int",
                    "timestamp": "bigint"},
 }
-# A publication's key must be valid before its module decides whether it is free.
+# Free publications leave the flow by their module alone; of the others, the key is checked
+# first. A free one with a valid key still tells that it exists.
 PUBLICATION_KEY = {"profileId": "int", "pubId": "int"}
 
 # Typed event columns shared by all event types; columns not of a type stay null.
