@@ -59,7 +59,7 @@ class TextEncoder:
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.known: dict[str, bytes] = {"": b""}
         self.separable = all(
-            self._whole(a + b) == self._whole(a) + self._whole(b)
+            self._whole(a + b) == self._whole(a) + self._whole(b.strip())
             for a in ("Word", "x1,", "é's") for b in (" word", "\nX", " 's", "  ..."))
         self.plain_words = self.separable and all(
             self._whole(w) == self._word(w.lower()) and all(

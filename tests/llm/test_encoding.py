@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from feeledger.llm.id_coder import decode_ids, encode_ids
 from feeledger.llm.pieces import PieceCodec, piece_ids, piece_text
-from feeledger.llm.token_files import read_token_files, write_token_files
+from feeledger.llm.token_files import TextEncoder, read_token_files, write_token_files
 from feeledger.session import new_run_dir
 
 
@@ -47,6 +47,14 @@ def test_token_files_hold_what_the_library_gives(spark, texts, tokenizers):
         start += len(want)
 
 
+def test_tokenizers_that_keep_spaces_get_whole_texts(tokenizers):
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    values = ["a b  c", " x", "Two words.\nA line", ""]
+    library = Tokenizer.from_file(path)
+    want = [np.array(library.encode(v).ids, np.uint32).tobytes() for v in values]
+    assert TextEncoder(path)(values) == want
+
+
 def test_pieces_equal_the_library(texts, tokenizers):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     values = [None, "", " ", *odd_texts(500), "longword" * 200]
