@@ -22,7 +22,9 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,7 +39,9 @@ from feeledger.session import new_run_dir
 from feeledger.sources.tables import read_table
 
 BLOCK_IDS = 1 << 19
-_CACHED = 600_000
+_CACHED = 300_000  # pieces of text that an encoder keeps, twice
+_MARKS = string.punctuation.replace("'", "")
+_PAST_LATIN = "\u0250"
 _SCHEMA = "part int, block int, first bigint, keys array<bigint>, sizes array<int>, body binary"
 _tokenizers: dict[str, tuple] = {}
 
@@ -48,8 +52,9 @@ class TextEncoder:
     Texts are cut at single spaces and line ends. That is exact for tokenizers that drop
     white space and never join across it; ``separable`` tells whether one does so, and
     others, as well as texts holding a special token, are encoded whole. If case makes no
-    difference and words of ASCII letters stand alone (``plain_words``), such words go to
-    the tokenizer's model directly, without its normaliser.
+    difference and words of Latin letters stand alone (``plain_words``), such words go to
+    the tokenizer's model directly, without its normaliser, and the marks after them are
+    encoded once.
     """
 
     def __init__(self, path: str):
@@ -57,35 +62,54 @@ class TextEncoder:
         self.vocabulary = self.tokenizer.get_vocab_size()
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.model, self.letters = self.tokenizer.model, {}
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
         self.separable = all(
             self._whole(a + b) == self._whole(a) + self._whole(b.strip())
             for a in ("Word", "x1,", "é's") for b in (" word", "\nX", " 's", "  ..."))
-        self.plain_words = self.separable and all(
-            self._whole(w) == self._word(w.lower()) and all(
-                self._whole(w + mark) == self._whole(w) + self._whole(mark) for mark in ".,")
-            for w in ("Word", "encyclopaedias", "QZXJ", "a"))
+        self.plain_words = self.separable and self._stand_alone(
+            ("Word", "encyclopaedias", "QZXJ", "a", "ÉTÉ", "größen", "Ñandúes"))
+
+    def _stand_alone(self, words: tuple[str, ...]) -> bool:
+        """Whether words go to the model as the characters that stand for each letter."""
+        if self.tokenizer.pre_tokenizer is not None:
+            for letter in filter(str.isalpha, map(chr, range(ord(_PAST_LATIN)))):
+                cut = self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)
+                self.letters[ord(letter)] = "".join(part for part, _ in cut)
+        return all(self._whole(w) == self._word(w.lower()) and all(
+            self._whole(w + mark) == self._whole(w) + self._whole(mark) for mark in (*_MARKS, _MARKS))
+            for w in words)
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, np.uint32).tobytes()
 
     def _word(self, word: str) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], np.uint32).tobytes()
+        if not word.isascii():
+            word = word.translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces that were not seen before."""
-        known, odd = self.known, []
+        known, older, odd = self.known, self.older, []
         for piece in pieces:
-            core = piece[:-1] if piece[-1] in ".," else piece
-            if not (self.plain_words and core.isascii() and core.isalpha()):
-                odd.append(piece)
+            found = older.get(piece)
+            if found is not None:
+                known[piece] = found
                 continue
+            core = piece.rstrip(_MARKS)
             low = core.lower()
-            found = known.get(low)
+            if not (self.plain_words and low.isalpha() and (low.isascii() or max(low) < _PAST_LATIN)):
+                odd.append(piece)
+                continue
+            found = known.get(low) or older.get(low)
             if found is None:
-                found = known[low] = self._word(low)
-            known[piece] = found if core is piece else found + self._mark(piece[-1])
+                found = self._word(low)
+            known[low] = found
+            if len(core) < len(piece):
+                found += self._mark(piece[len(core):])
+            known[piece] = found
         for low in range(0, len(odd), 10_000):
             some = odd[low:low + 10_000]
             for piece, made in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
@@ -101,7 +125,7 @@ class TextEncoder:
         if not self.separable:
             return [self._whole(t) for t in texts]
         if len(self.known) > _CACHED:
-            self.known = {"": b""}
+            self.older, self.known = self.known, {"": b""}
         cut = [None if self.special.search(t) else t.replace("\n", " ").split(" ") for t in texts]
         self._learn({piece for pieces in cut if pieces for piece in pieces} - self.known.keys())
         get = self.known.__getitem__
