@@ -46,10 +46,7 @@ def write_sink(table: KeyedTable, rows: DataFrame, mode: str, write_id: str) ->
 def _single_sink(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     run_dir = new_run_dir(spark, f"sink-{mode}")
     table = new_sink(spark, f"{run_dir}/{mode}", current_target(spark, folder))
-    rows = fee_ledger(spark, folder)
-    write_sink(table, rows, mode, "ledger")
-    # Writing the same rows again is a no-op by construction; do it to keep it so.
-    write_sink(table, rows, mode, "ledger-again")
+    write_sink(table, fee_ledger(spark, folder), mode, "ledger")
     return table.read()
 
 

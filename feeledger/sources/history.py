@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.constants import TOPIC_TABLE
 from feeledger.sources.ordering import dense_index
-from feeledger.sources.snapshot import snapshot_to_events
+from feeledger.sources.snapshot import SNAPSHOT_ORDER, snapshot_to_events
 from feeledger.sources.tables import read_table
 
 UNION_COLUMNS = ("origin", "source", "topic_partition", "topic_offset", "kafka_ts", "value",
@@ -59,9 +59,15 @@ def read_history_live(spark: SparkSession, folder: str) -> DataFrame:
                               read_table(spark, folder, TOPIC_TABLE))
 
 
+def arrival_value() -> Column:
+    """A number that never decreases in arrival order: the broker time in microseconds, and
+    for snapshot rows, which have none, their table and place below zero."""
+    snapshot = (F.col("arr_part") - len(SNAPSHOT_ORDER)) * F.lit(1 << 56) + F.col("arr_off")
+    return F.when(F.col("arr_src") == 0, snapshot).otherwise(
+        F.greatest(F.lit(0).cast("bigint"), F.unix_micros(F.col("arr_ts"))))
+
+
 def with_arrival_seq(events: DataFrame) -> DataFrame:
     """Add ``arrival_seq``: a gap-free bigint in arrival order (snapshot rows first)."""
     order = [F.col("arr_src"), F.col("arr_ts"), F.col("arr_part"), F.col("arr_off")]
-    bucket_value = F.when(F.col("arr_src") == 0, F.lit(-1).cast("bigint")).otherwise(
-        F.unix_micros(F.col("arr_ts")))
-    return dense_index(events, order, "arrival_seq", bucket_value)
+    return dense_index(events, order, "arrival_seq", arrival_value())
