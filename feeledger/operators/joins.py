@@ -6,18 +6,20 @@
   their single publication row is copied to each bucket.
 * Dimension lookups broadcast a side only after checking that it holds at most
   ``broadcast_limit`` rows; beyond that they fall back to a shuffled plan.
-* The as-of lookup on chain position has no equality key. With a small change log each
-  fact scans the broadcast log as one array; a large log is merged with the facts in
-  chain order and the winner is carried forward with a running minimum, computed per
-  block range with a carried-in value from earlier ranges.
+* The as-of lookup on chain position has no equality key. The change log is turned into
+  periods once, each listed under the block ranges it covers; a fact joins on its block
+  range and compares itself with the few periods there.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_LIMIT = 1_000_000
+MAX_BLOCK_RANGES = 10_000
 
 
 def holds_at_most(df: DataFrame, limit: int) -> bool:
@@ -84,72 +86,96 @@ def latest_per_key(log: DataFrame, keys: list[str], values: list[str], rank: Col
             .select(*keys, *[F.col(f"_best.{v}").alias(v) for v in values]))
 
 
-def _position_le(a_block: Column, a_tx: Column, b_block: Column, b_tx: Column) -> Column:
-    """(a_block, a_tx) <= (b_block, b_tx) lexicographically."""
-    return (a_block < b_block) | ((a_block == b_block) & (a_tx <= b_tx))
+@dataclass(frozen=True)
+class LogSpan:
+    """Size of a change log: its rows and the first and last block they name."""
+
+    rows: int = 0
+    first: int | None = None
+    last: int | None = None
+
+
+def span_of(block: str) -> Column:
+    """Aggregate column with the fields of a ``LogSpan`` over the blocks in ``block``."""
+    return F.struct(F.count(F.lit(1)).alias("rows"), F.min(block).alias("first"),
+                    F.max(block).alias("last"))
+
+
+@dataclass(frozen=True)
+class BlockRanges:
+    """Equal ranges over the blocks of a change log, about one for each of its rows.
+
+    Blocks after the log fall into one further range, ``count``; blocks before it have
+    negative numbers. There are at most ``MAX_BLOCK_RANGES`` ranges.
+    """
+
+    first: int
+    width: int
+    count: int
+
+    @staticmethod
+    def over(span: LogSpan) -> BlockRanges:
+        count = min(max(span.rows, 1), MAX_BLOCK_RANGES)
+        first, last = span.first or 0, span.last or 0
+        return BlockRanges(first, (last - first) // count + 1, count)
+
+    def of(self, block: Column) -> Column:
+        """Number of the range that holds ``block``; ``count`` for null, the open end."""
+        number = F.floor((block.cast("double") - F.lit(float(self.first))) / F.lit(float(self.width)))
+        return F.least(number, F.lit(self.count).cast("bigint"))
+
+
+def change_periods(log: DataFrame, block: str, tx: str, rank: Column, values: list[str],
+                   ranges: BlockRanges) -> DataFrame:
+    """The log as periods of the chain that don't overlap: ``_from``, ``_to``, ``values``.
+
+    Positions are structs (b, t) of block and transaction. From ``_from`` (inclusive) to
+    ``_to`` (exclusive; null: open) the change with the smallest ``rank`` among all changes
+    up to ``_from`` holds. Changes are put in order within block ranges; a table with one
+    row per range hands the best earlier change and the next position across them.
+    """
+    best = F.min(F.struct(rank.alias("_r"), *[F.col(v) for v in values])).alias("_best")
+    spots = (log.where(F.col(block).isNotNull())
+             .groupBy(ranges.of(F.col(block)).alias("_range"), _position(block, tx).alias("_from"))
+             .agg(best))
+    chain = Window.orderBy("_range")
+    across = spots.groupBy("_range").agg(F.min("_best").alias("_b"), F.min("_from").alias("_f")).select(
+        "_range", F.lead("_f").over(chain).alias("_next"),
+        F.min("_b").over(chain.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    within = Window.partitionBy("_range").orderBy("_from")
+    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = spots.select("_range", "_from", F.lead("_from").over(within).alias("_follower"),
+                           F.min("_best").over(running).alias("_best"))
+    winner = F.least("_best", "_before").alias("_win")
+    return (ordered.join(F.broadcast(across), "_range")
+            .select("_from", F.coalesce("_follower", "_next").alias("_to"), winner)
+            .select("_from", "_to", *[F.col(f"_win.{v}").alias(v) for v in values]))
+
+
+def _position(block: str, tx: str) -> Column:
+    return F.struct(F.col(block).cast("bigint").alias("b"), F.col(tx).cast("bigint").alias("t"))
 
 
 def asof_lookup(facts: DataFrame, log: DataFrame, fact_block: str, fact_tx: str,
                 log_block: str, log_tx: str, rank: Column, values: list[str],
                 broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-                block_range: int = 100_000, log_rows: int | None = None) -> DataFrame:
+                span: LogSpan | None = None) -> DataFrame:
     """Backward as-of lookup on chain position, inclusive, with no equality key.
 
     A change is eligible for a fact when its (block, tx) is at most the fact's; among
     eligible changes the smallest ``rank`` wins (rank is evaluated on ``log``). Adds the
-    winner's ``values`` to every fact, null when nothing is eligible. ``log_rows``, when
-    the caller already counted the log, saves the size check.
+    winner's ``values`` to every fact, null when nothing is eligible. ``span``, when the
+    caller already measured the log, saves a pass over it.
     """
-    ranked = log.select(F.col(log_block).alias("_b"), F.col(log_tx).alias("_t"),
-                        rank.alias("_r"), *[F.col(v) for v in values])
-    small = (log_rows <= broadcast_limit) if log_rows is not None else \
-        holds_at_most(ranked, broadcast_limit)
-    if small:
-        return _asof_broadcast(facts, ranked, fact_block, fact_tx, values)
-    return _asof_running(facts, ranked, fact_block, fact_tx, values, block_range)
-
-
-def _asof_broadcast(facts: DataFrame, ranked: DataFrame, fact_block: str, fact_tx: str,
-                    values: list[str]) -> DataFrame:
-    entry = F.struct("_b", "_t", "_r", *values)
-    table = ranked.agg(F.collect_list(entry).alias("_log"))
-    joined = facts.crossJoin(F.broadcast(table))
-    empty = F.lit(None).cast(ranked.select(entry.alias("e")).schema["e"].dataType)
-
-    def pick(best: Column, x: Column) -> Column:
-        eligible = _position_le(x["_b"], x["_t"], F.col(fact_block), F.col(fact_tx))
-        better = best.isNull() | (x["_r"] < best["_r"])
-        return F.when(eligible & better, x).otherwise(best)
-
-    chosen = F.aggregate(F.col("_log"), empty, pick)
-    out = joined.withColumn("_win", chosen).drop("_log")
-    for v in values:
-        out = out.withColumn(v, F.col(f"_win.{v}"))
-    return out.drop("_win")
-
-
-def _asof_running(facts: DataFrame, ranked: DataFrame, fact_block: str, fact_tx: str,
-                  values: list[str], block_range: int) -> DataFrame:
-    cand = F.struct(F.col("_r").alias("_r"), *[F.col(v) for v in values])
-    cand_type = ranked.select(cand.alias("c")).schema["c"].dataType
-    fact_cols = facts.columns
-    f = facts.select(*[F.col(c) for c in fact_cols],
-                     F.col(fact_block).alias("_b"), F.col(fact_tx).alias("_t"),
-                     F.lit(1).alias("_kind"), F.lit(None).cast(cand_type).alias("_cand"))
-    g = ranked.select(*[F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in fact_cols],
-                      "_b", "_t", F.lit(0).alias("_kind"), cand.alias("_cand"))
-    merged = f.unionByName(g).withColumn("_range", F.floor(F.col("_b") / block_range))
-    running = Window.partitionBy("_range").orderBy("_b", "_t", "_kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = merged.withColumn("_local", F.min("_cand").over(running))
-    per_range = g.withColumn("_range", F.floor(F.col("_b") / block_range)) \
-        .groupBy("_range").agg(F.min("_cand").alias("_rmin"))
-    # One row per block range (a bounded table): the best change of all earlier ranges.
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = merged.select("_range").distinct().join(per_range, "_range", "left")
-    carried = ranges.select("_range", F.min("_rmin").over(before).alias("_carry"))
-    out = (local.where(F.col("_kind") == 1).join(carried, "_range", "left")
-           .withColumn("_win", F.least("_local", "_carry")))
-    for v in values:
-        out = out.withColumn(v, F.col(f"_win.{v}"))
-    return out.select(*fact_cols, *values)
+    if span is None:
+        span = LogSpan(*log.agg(span_of(log_block).alias("s")).first().s)
+    ranges = BlockRanges.over(span)
+    periods = change_periods(log, log_block, log_tx, rank, values, ranges)
+    covered = F.sequence(ranges.of(F.col("_from.b")), ranges.of(F.col("_to.b")))
+    listed = periods.select("*", F.explode(covered).alias("_range"))
+    side = F.broadcast(listed) if span.rows <= broadcast_limit else listed
+    placed = facts.withColumns({"_at": _position(fact_block, fact_tx),
+                                "_block_range": ranges.of(F.col(fact_block))})
+    holds = ((F.col("_block_range") == F.col("_range")) & (F.col("_from") <= F.col("_at"))
+             & (F.col("_to").isNull() | (F.col("_at") < F.col("_to"))))
+    return placed.join(side, holds, "left").select(*facts.columns, *values)

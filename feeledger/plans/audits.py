@@ -26,10 +26,13 @@ from feeledger.functions.numbers import scale_to_double
 from feeledger.operators.envelopes import FREE, OK, REJECTED
 from feeledger.functions.numbers import utc_date
 from feeledger.operators.joins import (
-    asof_lookup,
+    BlockRanges,
+    LogSpan,
+    change_periods,
     heavy_keys,
     maybe_broadcast,
     salted_join,
+    span_of,
 )
 from feeledger.operators.terms import is_paid
 from feeledger.plans.ledger import (
@@ -242,16 +245,12 @@ def _periods(spark: SparkSession, folder: str, event_type: str, value_col: str,
              out_col: str) -> DataFrame:
     staged = stage(spark, folder)
     log = staged.events_of(spark, event_type)
-    positions = log.select(F.col("block_number").alias("from_block"),
-                           F.col("tx_index").alias("from_tx")).distinct()
-    with_value = asof_lookup(positions, log.withColumnRenamed(value_col, out_col),
-                             "from_block", "from_tx", "block_number", "tx_index",
-                             newest_first_rank(F.col("ts")), [out_col])
-    order = Window.orderBy("from_block", "from_tx")
-    return with_value.select(
-        "from_block", "from_tx",
-        F.lead("from_block").over(order).alias("to_block"),
-        F.lead("from_tx").over(order).alias("to_tx"), out_col)
+    span = LogSpan(*log.agg(span_of("block_number").alias("s")).first().s)
+    periods = change_periods(log.withColumnRenamed(value_col, out_col), "block_number", "tx_index",
+                             newest_first_rank(F.col("ts")), [out_col], BlockRanges.over(span))
+    return periods.select(
+        F.col("_from.b").alias("from_block"), F.col("_from.t").cast("int").alias("from_tx"),
+        F.col("_to.b").alias("to_block"), F.col("_to.t").cast("int").alias("to_tx"), out_col)
 
 
 def treasury_periods(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,11 +31,13 @@ from feeledger.constants import (
 from feeledger.operators.fees import scale_amount, split_fees
 from feeledger.operators.joins import (
     DEFAULT_BROADCAST_LIMIT,
+    LogSpan,
     asof_lookup,
     heavy_keys,
     latest_per_key,
     maybe_broadcast,
     salted_join,
+    span_of,
 )
 from feeledger.operators.envelopes import REJECTED
 from feeledger.plans.staging import Staged, stage
@@ -55,7 +57,6 @@ class LedgerOptions:
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
     heavy_min_rows: int = 100_000
     salts: int = 32
-    block_range: int = 100_000
 
 
 def classify_collects(collects: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -110,39 +111,32 @@ def latest_currency(currencies: DataFrame) -> DataFrame:
                           newest_first_rank(F.col("ts")))
 
 
-def log_sizes(logs: DataFrame) -> dict[str, int]:
-    """Rows per change log (currency, treasury, treasury fee) in one small job."""
-    counts = {r["event_type"]: r["n"] for r in
-              logs.groupBy("event_type").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {t: counts.get(t, 0) for t in (CURRENCY, TREASURY, TREASURY_FEE)}
+def log_spans(logs: DataFrame) -> dict[str, LogSpan]:
+    """Size of each change log (currency, treasury, treasury fee) in one small job."""
+    spans = {r["event_type"]: LogSpan(*r["s"]) for r in
+             logs.groupBy("event_type").agg(span_of("block_number").alias("s")).collect()}
+    return {t: spans.get(t, LogSpan()) for t in (CURRENCY, TREASURY, TREASURY_FEE)}
 
 
 def enrich(facts: DataFrame, currencies: DataFrame, treasury: DataFrame,
-           fees: DataFrame, options: LedgerOptions,
-           sizes: dict[str, int] | None = None) -> DataFrame:
+           fees: DataFrame, options: LedgerOptions, spans: dict[str, LogSpan]) -> DataFrame:
     """Add decimals, pform_addr, pform_rate, amount, the three shares and reject_reason.
 
     ``currencies``, ``treasury`` and ``fees`` are change logs with the staged event
     columns (currency/decimals, block_number/tx_index/new_treasury, new_treasury_fee)
-    plus ``ts`` and the arrival columns. ``sizes`` (rows per log, see ``log_sizes``)
-    saves the size checks when the caller has them.
+    plus ``ts`` and the arrival columns. ``spans`` holds their sizes, see ``log_spans``.
     """
     limit = options.broadcast_limit
     latest = latest_currency(currencies).withColumn("_cur_found", F.lit(True))
-    if sizes is not None:
-        side = F.broadcast(latest) if sizes[CURRENCY] <= limit else latest
-    else:
-        side = maybe_broadcast(latest, limit)
+    side = F.broadcast(latest) if spans[CURRENCY].rows <= limit else latest
     out = facts.join(side, "currency", "left")
-    treasury_empty = (sizes[TREASURY] == 0) if sizes is not None else not treasury.take(1)
+    treasury_empty = spans[TREASURY].rows == 0
     out = asof_lookup(out, treasury.withColumnRenamed("new_treasury", "pform_addr"),
                       "blk_num", "idx", "block_number", "tx_index",
-                      newest_first_rank(F.col("ts")), ["pform_addr"], limit,
-                      options.block_range, sizes[TREASURY] if sizes else None)
+                      newest_first_rank(F.col("ts")), ["pform_addr"], limit, spans[TREASURY])
     out = asof_lookup(out, fees.withColumnRenamed("new_treasury_fee", "pform_rate"),
                       "blk_num", "idx", "block_number", "tx_index",
-                      newest_first_rank(F.col("ts")), ["pform_rate"], limit,
-                      options.block_range, sizes[TREASURY_FEE] if sizes else None)
+                      newest_first_rank(F.col("ts")), ["pform_rate"], limit, spans[TREASURY_FEE])
     reason = (F.when(F.col("_cur_found").isNull(), F.lit(NO_CURRENCY))
               .when(F.lit(treasury_empty), F.lit(NO_TREASURY_LOG))
               .when(F.col("pform_rate").isNull(), F.lit(NO_FEE))
@@ -187,7 +181,7 @@ def build_enriched(spark: SparkSession, staged: Staged, options: LedgerOptions)
                                                                TREASURY_FEE))
     return enrich(joined, staged.events_of(spark, CURRENCY),
                   staged.events_of(spark, TREASURY), staged.events_of(spark, TREASURY_FEE),
-                  options, log_sizes(logs))
+                  options, log_spans(logs))
 
 
 def run_ledger(spark: SparkSession, folder: str, options: LedgerOptions | None = None
@@ -241,5 +235,5 @@ def fee_ledger_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = ["LedgerOptions", "classify_collects", "publication_terms", "join_root_publication",
-           "latest_currency", "log_sizes", "enrich", "to_ledger", "run_ledger", "fee_ledger",
+           "latest_currency", "log_spans", "enrich", "to_ledger", "run_ledger", "fee_ledger",
            "fee_ledger_rejects", "lookup_rejects"]

@@ -18,7 +18,7 @@ from feeledger.constants import (
     TREASURY,
     TREASURY_FEE,
 )
-from feeledger.plans.ledger import LedgerOptions, log_sizes, run_ledger, to_ledger
+from feeledger.plans.ledger import LedgerOptions, log_spans, run_ledger, to_ledger
 from feeledger.streaming.visibility import enrich_visible
 
 REPLAYABLE = (NO_CURRENCY, NO_TREASURY_LOG, NO_FEE)
@@ -40,10 +40,11 @@ def reject_replay(spark: SparkSession, folder: str) -> DataFrame:
     run = run_ledger(spark, folder)
     logs = run.staged.events(spark).where(
         F.col("event_type").isin(CURRENCY, TREASURY, TREASURY_FEE))
-    sizes = log_sizes(logs)
+    spans = log_spans(logs)
     full = run.enriched(spark)
     bounded = enrich_visible(full.withColumn("_bound", arrived_by_own_time()), logs,
-                             "_bound", LedgerOptions().broadcast_limit, sum(sizes.values()))
+                             "_bound", LedgerOptions().broadcast_limit,
+                             sum(s.rows for s in spans.values()))
     replayable = bounded.where(F.col("reject_reason").isin(*REPLAYABLE)).select(
         "pro_id", "hash", "log_idx")
     ledger = to_ledger(full)

@@ -4,7 +4,13 @@ import random
 
 from pyspark.sql import functions as F
 
-from feeledger.operators.joins import asof_lookup, heavy_keys, salted_join
+from feeledger.operators.joins import (
+    BlockRanges,
+    asof_lookup,
+    change_periods,
+    heavy_keys,
+    salted_join,
+)
 
 
 def brute_asof(facts, changes):
@@ -24,8 +30,7 @@ def run_asof(spark, facts, changes, broadcast_limit):
     f = spark.createDataFrame(facts, "fid int, blk bigint, idx int")
     c = spark.createDataFrame(changes, "cid string, b bigint, t int, ts bigint, arr int")
     rank = F.struct((-F.col("ts")).alias("a"), F.col("arr").alias("b"))
-    out = asof_lookup(f, c, "blk", "idx", "b", "t", rank, ["cid"], broadcast_limit,
-                      block_range=50)
+    out = asof_lookup(f, c, "blk", "idx", "b", "t", rank, ["cid"], broadcast_limit)
     return {r.fid: r.cid for r in out.collect()}
 
 
@@ -38,7 +43,7 @@ def test_asof_hand_vector(spark):
     assert run_asof(spark, facts, changes, 0) == expected
 
 
-def test_asof_random_both_paths(spark):
+def test_asof_random_with_and_without_broadcast(spark):
     rng = random.Random(3)
     changes = [(f"c{i}", rng.randrange(0, 500), rng.randrange(0, 5), rng.randrange(0, 20), i)
                for i in range(40)]
@@ -48,6 +53,27 @@ def test_asof_random_both_paths(spark):
     assert run_asof(spark, facts, changes, 0) == expected
 
 
+def test_asof_odd_positions(spark):
+    changes = [("A", 7, 1, 10, 0), ("B", 7, 1, 10, 1), ("C", 10**15, 0, 5, 2)]
+    facts = [(1, None, 1), (2, 7, None), (3, 7, 1), (4, 8, None), (5, 10**16, 0), (6, -5, 0)]
+    expected = {1: None, 2: None, 3: "A", 4: "A", 5: "A", 6: None}
+    assert run_asof(spark, facts, changes, 1000) == expected
+    assert run_asof(spark, facts, [], 1000) == dict.fromkeys(expected)
+
+
+def test_periods_follow_each_other(spark):
+    rng = random.Random(11)
+    changes = [(f"c{i}", rng.randrange(0, 90), rng.randrange(0, 3), rng.randrange(0, 9), i)
+               for i in range(60)]
+    log = spark.createDataFrame(changes, "cid string, b bigint, t int, ts bigint, arr int")
+    rank = F.struct((-F.col("ts")).alias("a"), F.col("arr").alias("b"))
+    rows = change_periods(log, "b", "t", rank, ["cid"], BlockRanges(0, 7, 13)).collect()
+    found = sorted((tuple(r._from), r._to and tuple(r._to), r.cid) for r in rows)
+    spots = sorted({(b, t) for _, b, t, _, _ in changes})
+    held = brute_asof([(s, *s) for s in spots], changes)
+    assert found == [(s, n, held[s]) for s, n in zip(spots, [*spots[1:], None])]
+
+
 def test_salted_join_equals_plain_join(spark):
     rng = random.Random(5)
     facts = [(i, "hot" if rng.random() < 0.5 else f"k{rng.randrange(20)}") for i in range(500)]

@@ -94,8 +94,7 @@ def test_large_input_paths_give_the_same_ledger(spark, data_dir):
     from feeledger.plans.ledger import LedgerOptions, run_ledger
 
     folder = f"{data_dir}/sf0.001"
-    options = LedgerOptions(broadcast_limit=0, heavy_min_rows=20, salts=4,
-                            block_range=50_000)
+    options = LedgerOptions(broadcast_limit=0, heavy_min_rows=20, salts=4)
     got = run_ledger(spark, folder, options).ledger(spark).toPandas()
     want = duck(folder).execute(fee_ledger_sql()).df()
     merged = got.merge(want, on=KEY, suffixes=("_s", "_o"))
