@@ -22,19 +22,21 @@ from feeledger.session import new_run_dir
 from feeledger.sources.snapshot import snapshot_to_events
 from feeledger.sources.tables import folder_version, read_table
 from feeledger.sources.topic import land_for_replay, replay_stream
-from feeledger.streaming.state import AUTHOR_KEY, AUTHOR_SUMS, BatchHooks, StreamState, advance
+from feeledger.streaming.state import AUTHOR_KEY, AUTHOR_SUMS, BatchHooks, SinkWriter, StreamState, advance
 
 
 def start_ledger_stream(spark: SparkSession, source: DataFrame, snapshot_folder: str,
                         state_root: str, checkpoint: str, available_now: bool = True,
-                        hooks: BatchHooks | None = None) -> StreamingQuery:
+                        hooks: BatchHooks | None = None,
+                        further_sinks: dict[str, SinkWriter] | None = None) -> StreamingQuery:
     """Start the streaming ledger over ``source`` (topic rows as a stream).
 
     The sinks start from the current sink table of ``snapshot_folder`` the first time.
     With ``available_now`` the query processes what is there and stops; otherwise it
-    triggers every ``SINK_FLUSH_SECONDS`` seconds.
+    triggers every ``SINK_FLUSH_SECONDS`` seconds. ``further_sinks`` (name to function of
+    rows and batch id) also get every batch, for instance to write it to a database.
     """
-    state = StreamState(spark, state_root)
+    state = StreamState(spark, state_root, further_sinks=further_sinks or {})
     state.ensure_tables(current_target(spark, snapshot_folder))
     snapshot = snapshot_to_events(spark, snapshot_folder)
 
