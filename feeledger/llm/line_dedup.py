@@ -1,10 +1,11 @@
 """Line deduplication: deleting later copies of repeated runs of lines.
 
-A run counts if it has at least 50 words. Documents are sequences of line ids, and all
-suffixes of all sequences are grouped by common prefixes: first those that share one line,
-then two, four, eight and so on, where each round joins the names of two neighbouring
-halves (prefix doubling). Suffixes whose prefix occurs nowhere else leave at once, so the
-rounds soon handle only the repeated parts.
+A run counts if it has at least two words: a repeated line of several words goes, and a
+one-word line stays unless its neighbours repeat with it. Documents are sequences of line
+ids, and all suffixes of all sequences are grouped by common prefixes: first those that
+share one line, then two, four, eight and so on, where each round joins the names of two
+neighbouring halves (prefix doubling). Suffixes whose prefix occurs nowhere else leave at
+once, so the rounds soon handle only the repeated parts.
 
 For every line, the shortest run from there that has enough words, and the shortest one
 that ends there, get a name from two overlapping prefixes. Suffixes with the same name
@@ -31,7 +32,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from feeledger.session import new_run_dir
 from feeledger.sources.tables import read_table
 
-LEAST_WORDS = 50
+LEAST_WORDS = 2
 _CUT = StructType([StructField("text", StringType()), StructField("n_lines", IntegerType()),
                    StructField("n_removed", IntegerType())])
 _LINES = "doc_id bigint, line int, name bigint, ahead int, back int"

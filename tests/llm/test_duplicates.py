@@ -29,6 +29,12 @@ def test_repeated_runs_equal_a_direct_search(texts):
         assert row.n_removed == len(own) - len(kept) and row.name == "extra"
 
 
+def test_short_repeated_lines_go_and_single_words_stay(texts):
+    values = ["Menu\nsubscribe to our letter\none", "two\nsubscribe to our letter\nthree", "four\nMenu\nfive"]
+    rows = line_dedup.without_repeats(texts(values)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [values[0], "two\nthree", values[2]]
+
+
 def test_classes_equal_those_of_all_pairs(texts):
     random.seed(8)
     base = [["".join(random.choices("abcdefg", k=4)) for _ in range(120)] for _ in range(6)]
