@@ -1,9 +1,11 @@
 """Near duplicates by order MinHash.
 
-Two texts are near duplicates if they share at least 80 % of their runs of five words. For
-each of 12 hash permutations a text's sketch keeps its two smallest runs, numbered by
-occurrence, in the order in which the text has them. Texts that agree in a sketch meet in
-a bucket; at 80 % two texts miss each other in all 12 about five times in a million.
+Two texts are near duplicates if they share at least 80 % of their different runs of five
+words. For each of 12 hash permutations a text's sketch keeps its two smallest runs in the
+order in which the text has them. There is one sketch over all runs, numbered by occurrence,
+and one over the first occurrences only, so that texts meet however often each repeats a
+passage. Texts that agree in a sketch meet in a bucket; at 80 %, with runs in the same order,
+two texts miss each other in all 12 about five times in a million.
 
 Texts in a bucket are not compared in all pairs. Each is first compared with two hubs of
 the bucket; confirmed links make classes. Buckets that still hold several classes are
@@ -12,8 +14,8 @@ then finished: texts outside the bucket's main class are compared with all other
 A parity sketch keeps most of those comparisons from becoming rows. It has 512 bits, and
 each run of a text flips one. Every run that only one of two texts has flips at most one
 bit, so texts whose sketches differ in more bits than similar texts differ in runs cannot
-be similar; none is lost. What remains is verified by aligning the texts' runs within a
-diagonal band.
+be similar; none is lost. What remains is verified by counting the runs that both texts
+have, wherever they stand.
 
 Defined cases: equal texts are always in one class, empty ones too, and nulls count as
 empty. Texts without words are only alike if they are equal; a text of fewer than five
@@ -60,11 +62,28 @@ def numbered(runs: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return mixed(runs + number), number
 
 
+def _smallest_two(order: np.ndarray, starts: np.ndarray, marked: np.ndarray, k: int) -> np.ndarray:
+    """One key for each row of ``order``: its two smallest runs, in the text's order.
+
+    The low half of a value in ``order`` is the run's place; the smallest ones are overwritten.
+    """
+    first = np.minimum.reduceat(order, starts) & np.uint64(0xFFFFFFFF)
+    order[first.astype(np.int64)] = _TOP
+    second = np.minimum.reduceat(order, starts)
+    second = np.where(second == _TOP, first, second & np.uint64(0xFFFFFFFF))
+    one = marked[np.minimum(first, second).astype(np.int64)]
+    two = marked[np.maximum(first, second).astype(np.int64)]
+    return mixed(one * np.uint64(3) + mixed(two + np.uint64(k))).view(np.int64)
+
+
 def sketches(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(BANDS keys of every text, number of its different runs, their parity sketch)."""
+    """(keys of every text, number of its different runs, their parity sketch).
+
+    The first BANDS keys are over all runs, the others over the first occurrences.
+    """
     raw, offsets = text_bytes(column)
     words, word_at, _ = word_hashes(raw, offsets)
-    keys, sizes = np.zeros((len(column), BANDS), np.int64), np.zeros(len(column), np.int64)
+    keys, sizes = np.zeros((len(column), 2 * BANDS), np.int64), np.zeros(len(column), np.int64)
     parity, width = np.zeros((len(column), PARITY_LONGS), np.int64), 64 * PARITY_LONGS
     for low, high in row_ranges(word_at, _PIECE_WORDS):
         bounds = word_at[low:high + 1]
@@ -84,13 +103,13 @@ def sketches(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         place = np.arange(len(runs), dtype=np.uint64)
         for k in range(BANDS):
             order = ((short ^ _XOR[k]) * _TIMES[k]).astype(np.uint64) << np.uint64(32) | place
-            first = np.minimum.reduceat(order, at[filled]) & np.uint64(0xFFFFFFFF)
-            order[first.astype(np.int64)] = _TOP
-            second = np.minimum.reduceat(order, at[filled])
-            second = np.where(second == _TOP, first, second & np.uint64(0xFFFFFFFF))
-            one = marked[np.minimum(first, second).astype(np.int64)]
-            two = marked[np.maximum(first, second).astype(np.int64)]
-            keys[filled + low, k] = mixed(one * np.uint64(3) + mixed(two + np.uint64(k))).view(np.int64)
+            keys[filled + low, k] = _smallest_two(order, at[filled], marked, k)
+            if single.all():
+                keys[filled + low, BANDS + k] = keys[filled + low, k]
+            else:
+                order = ((short ^ _XOR[k]) * _TIMES[k]).astype(np.uint64) << np.uint64(32) | place
+                order[~single] = _TOP
+                keys[filled + low, BANDS + k] = _smallest_two(order, at[filled], marked, k)
     return keys, sizes, parity
 
 
@@ -105,14 +124,11 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "same", "size", "keys", "parity"])
 
 
-def band_needed(one: np.ndarray, other: np.ndarray, similar: float) -> int | None:
-    """How wide a diagonal band aligns enough equal runs for ``similar``; None: no band does."""
-    one_at, other_at = np.intersect1d(one, other, return_indices=True)[1:]
+def share_enough(one: np.ndarray, other: np.ndarray, similar: float) -> bool:
+    """Whether two texts have the share ``similar`` of their different runs in common."""
+    both = len(np.intersect1d(one, other))
     total = len(np.unique(one)) + len(np.unique(other))
-    need = int(np.ceil(similar * total / (1 + similar) - 1e-9))
-    if len(one_at) < max(1, need):
-        return None
-    return int(np.partition(np.abs(one_at - other_at), need - 1)[need - 1])
+    return both >= max(1, int(np.ceil(similar * total / (1 + similar) - 1e-9)))
 
 
 def may_be_similar(one: str, other: str, similar: float) -> Column:
@@ -137,7 +153,7 @@ def verified(pairs: DataFrame, docs: DataFrame, similar: float) -> DataFrame:
                 words, at, _ = word_hashes(*text_bytes(column))
                 sides.append(shingle_hashes(words, at, RUN_WORDS))
             (a, a_at), (b, b_at) = sides
-            out += [band_needed(a[a_at[i]:a_at[i + 1]], b[b_at[i]:b_at[i + 1]], similar) is not None
+            out += [share_enough(a[a_at[i]:a_at[i + 1]], b[b_at[i]:b_at[i + 1]], similar)
                     for i in range(len(a_at) - 1)]
         return pa.array(out, pa.bool_())
 
@@ -185,8 +201,11 @@ def near_duplicate_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFra
      .write.parquet(f"{run}/sketches"))
     found = spark.read.parquet(f"{run}/sketches")
     heads = found.groupBy("same").agg(F.min_by(F.struct("doc_id", "size", "keys", "parity"), "doc_id").alias("h"))
+    # A first-occurrence key that equals the other key of its band would only repeat the row.
     (heads.select("h.*").where("size > 0")
-     .select("doc_id", "size", F.posexplode("keys").alias("band", "key"))
+     .select("doc_id", "size", "keys", F.posexplode("keys").alias("at", "key"))
+     .where((F.col("at") < BANDS) | (F.col("key") != F.get("keys", F.col("at") - BANDS)))
+     .select("doc_id", "size", (F.col("at") % BANDS).alias("band"), "key")
      .write.parquet(f"{run}/buckets"))
     buckets = spark.read.parquet(f"{run}/buckets")
 

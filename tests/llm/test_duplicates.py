@@ -61,6 +61,14 @@ def test_classes_equal_those_of_all_pairs(texts):
     assert found == dict(enumerate(top))
 
 
+def test_texts_meet_however_often_they_repeat_a_passage(texts):
+    random.seed(3)
+    passages = [" ".join("".join(random.choices("abcdefg", k=6)) for _ in range(200)) for _ in range(10)]
+    values = [x for p in passages for x in (p, " ".join([p] * 10))]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(texts(values)).collect()}
+    assert found == {i: i - i % 2 for i in range(20)}
+
+
 def test_empty_tables(texts):
     none = texts(["x"]).limit(0)
     assert near_duplicates.near_duplicate_classes(none).count() == 0
