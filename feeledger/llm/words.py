@@ -55,48 +55,51 @@ def row_ranges(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         low = high
 
 
-def _cuts(raw: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pieces of about PIECE_BYTES that end between words where there is such a place."""
-    low, n = 0, len(raw)
-    while low < n:
-        high = min(low + PIECE_BYTES, n)
-        if high < n:
-            tail = np.flatnonzero(_LETTERS[raw[max(low, high - 65536):high]] == 0)
-            if len(tail):
-                high = max(low, high - 65536) + int(tail[-1]) + 1
-        yield low, high
-        low = high
-
-
 def word_hashes(raw: np.ndarray, offsets: np.ndarray, prefixes: tuple[int, ...] = ()
                 ) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """(hash of every word, word offsets of the rows, hashes of each word's first bytes).
 
     For every length in ``prefixes`` there is one array with the hash of each word's
-    first so many bytes; a shorter word has its whole hash there.
+    first so many bytes; a shorter word has its whole hash there. The bytes are read in
+    pieces, and the sums of a word that spans several are added up, so that a word's hash
+    never depends on what stands before it.
     """
     firsts = np.zeros(len(raw) + 1, bool)
     firsts[offsets[:-1]] = True
-    hashes, places, stems = [], [], [[] for _ in prefixes]
-    for low, high in _cuts(raw):
+    sums, places, stems = [], [], [[] for _ in prefixes]
+    begun, spanning = -1, []  # start of a word that reaches the piece's end; parts to add up
+    for low in range(0, len(raw), PIECE_BYTES):
+        high = min(low + PIECE_BYTES, len(raw))
         codes = _LETTERS[raw[low:high]]
         inside = codes > 0
         start = inside.copy()
         start[1:] &= ~inside[:-1] | firsts[low + 1:high]
         starts = np.flatnonzero(start)
         if not len(starts):
+            begun = -1
             continue
         at = np.zeros(len(codes), np.int64)
         at[starts] = starts
         at = np.arange(len(codes)) - np.maximum.accumulate(at)
+        goes_on = begun >= 0 and inside[0] and not firsts[low]
+        if goes_on:
+            at[:starts[1] if len(starts) > 1 else len(at)] += low - begun
+            spanning.append(sum(map(len, places)))
+        if not inside[-1]:
+            begun = -1
+        elif not goes_on or len(starts) > 1:
+            begun = low + int(starts[-1])
         codes *= _POWERS[at & 4095]
-        hashes.append(mixed(np.add.reduceat(codes, starts)))
+        sums.append(np.add.reduceat(codes, starts))
         places.append(starts + low)
         for keep, length in zip(stems, prefixes):
-            keep.append(mixed(np.add.reduceat(np.where(at < length, codes, np.uint64(0)),
-                                              starts)))
-    joined = [np.concatenate(x) if x else np.empty(0, np.uint64) for x in (hashes, *stems)]
+            keep.append(np.add.reduceat(np.where(at < length, codes, np.uint64(0)), starts))
+    joined = [np.concatenate(x) if x else np.empty(0, np.uint64) for x in (sums, *stems)]
     places = np.concatenate(places) if places else np.empty(0, np.int64)
+    if spanning:
+        words = np.delete(np.arange(len(places)), spanning)
+        joined, places = [np.add.reduceat(x, words) for x in joined], places[words]
+    joined = [mixed(x) for x in joined]
     return joined[0], np.searchsorted(places, offsets), joined[1:]
 
 
