@@ -1,6 +1,6 @@
 """Turning a table of documents into token ids for training, in five stages.
 
-1. language identification: documents without a recognisable language go;
+1. language identification: documents without letters, or in a language that is not wanted, go;
 2. line deduplication: later copies of repeated runs of lines are cut out;
 3. near-duplicate detection: one document of each group stays;
 4. benchmark decontamination: documents with passages of test items go;
@@ -21,11 +21,21 @@ from feeledger.session import new_run_dir
 from feeledger.sources.tables import read_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters; learn the languages from the labelled documents."""
+#: Languages that the corpus is meant to hold.
+WANTED_LANGUAGES = ("de", "en", "es", "fr")
+
+
+def keep_wanted_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep documents whose text is in one of WANTED_LANGUAGES, whatever their label says.
+
+    The languages are learnt from the labelled documents. Without any label nothing tells
+    languages apart, and all documents with letters stay.
+    """
     model = languages.learn_languages(docs)
+    if not model.languages:
+        return docs.where(languages.has_letters("text"))
     judged = languages.with_language(docs.select("*", F.col("text").alias("_text")), model, "_text")
-    return judged.where(F.col("lang_pred") != languages.UNKNOWN).select(*docs.columns)
+    return judged.where(F.col("lang_pred").isin(*WANTED_LANGUAGES)).select(*docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,7 +63,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_wanted_languages),
     ("lines", cut_repeated_lines),
     ("near_duplicates", keep_one_of_each_group),
     ("benchmark", drop_test_passages),

@@ -118,6 +118,11 @@ def scores(model: LanguageModel, column: pa.Array) -> np.ndarray:
     return out
 
 
+def has_letters(text: str) -> Column:
+    """Whether a text has any letter; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the language's probability given the text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -133,7 +138,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     names = F.array(*[F.lit(x) for x in model.languages])
-    readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    readable = has_letters(text)
     return (docs.withColumn("_choice", choose(text))
             .withColumn("lang_pred", F.when(readable, F.get(names, F.col("_choice.language")))
                         .otherwise(UNKNOWN))
