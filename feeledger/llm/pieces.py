@@ -2,9 +2,9 @@
 
 A text becomes words, a word becomes symbols, and neighbouring symbols are merged by the
 ranks of the model's pieces. All distinct words of a batch are merged side by side in flat
-numpy arrays: each round finds the pair of smallest rank in every word, the leftmost if
-there are several, merges them all at once, and closes the gaps, until no word has a pair
-left. Characters without a piece become bytes. The result equals the library's, whose
+numpy arrays: each round finds the pair of smallest rank in every word, merges all its places
+from the left, and closes the gaps, until no word has a pair left. Where a merge could open
+a pair of smaller rank, only the leftmost place is merged in that round. Characters without a piece become bytes. The result equals the library's, whose
 model file is read for its pieces.
 
 Defined cases: a null text counts as empty and has no ids. Models must be of the BPE kind
@@ -17,6 +17,7 @@ import codecs
 import os
 import re
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,12 @@ class PieceCodec:
                        for rank, p in enumerate(ranked) for k in range(1, len(p))
                        if p[:k] in symbols and p[k:] in symbols)
         self.pairs, self.ranks, self.merged = (np.array(x, np.int64) for x in zip(*joins))
+        # Whether no pair with the merged piece ranks before the merge itself.
+        earliest = np.full(count, _FAR)
+        for side in (self.pairs >> 32, self.pairs & 0xFFFFFFFF):
+            np.minimum.at(earliest, side[side < count], self.ranks[side < count])
+        self.settled = np.zeros(len(ranked), bool)
+        self.settled[self.ranks] = earliest[self.merged] > self.ranks
         self.single = {ord(p): i for p, i in plain.items() if len(p) == 1}
         # Texts are cut before each run of spaces, and at line ends if no piece has one.
         breaks = "" if any("\n" in p for p in plain) else "\n"
@@ -106,7 +113,11 @@ class PieceCodec:
                 if not len(symbols):
                     break
             hits = np.flatnonzero(rank == np.repeat(least, sizes))
-            hits = hits[np.append(True, owner[hits[1:]] != owner[hits[:-1]])]
+            first = np.append(True, owner[hits[1:]] != owner[hits[:-1]])
+            # Places in a row overlap, so that every second one of them is merged.
+            place = np.arange(len(hits))
+            run = np.maximum.accumulate(np.where(first | np.append(True, np.diff(hits) > 1), place, 0))
+            hits = hits[first | self.settled[rank[hits]] & ((place - run) % 2 == 0)]
             symbols[hits] = merged[hits]
             kept = np.ones(len(symbols), bool)
             kept[hits + 1] = False
@@ -183,11 +194,20 @@ def piece_text(ids: str | Column, model: str) -> Column:
 
 def encoded_and_back(docs: DataFrame, model: str, key: str = "doc_id") -> DataFrame:
     """Encode every document's text, decode the ids again, and return digests of both."""
-    rows = docs.select(key, piece_ids("text", model).alias("ids"))
-    rows = rows.withColumn("decoded", piece_text("ids", model))
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return rows.select(key, F.size("ids").cast("bigint").alias("n_tokens"),
-                       F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(column: pa.Array) -> pa.Array:
+        own, rows = codec(model), []
+        for low in range(0, len(column), 256):
+            for raw in own.encode([t or "" for t in column[low:low + 256].to_pylist()]):
+                ids = np.frombuffer(raw, np.int32).tolist()
+                rows.append((len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                             sha256(own.decode(ids).encode()).hexdigest()))
+        counts, *shown = zip(*rows) if rows else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), *[pa.array(x, pa.string()) for x in shown]],
+                                          ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(key, digests("text").alias("d")).select(key, "d.*")
 
 
 def default_model() -> str:

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from feeledger.llm.id_coder import decode_ids, encode_ids
-from feeledger.llm.pieces import PieceCodec, piece_ids, piece_text
+from feeledger.llm.pieces import PieceCodec, encoded_and_back, piece_ids, piece_text
 from feeledger.llm.token_files import TextEncoder, read_token_files, write_token_files
 from feeledger.session import new_run_dir
 
@@ -60,9 +61,22 @@ def test_pieces_equal_the_library(texts, tokenizers):
     values = [None, "", " ", *odd_texts(500), "longword" * 200]
     rows = texts(values).withColumn("ids", piece_ids("text", path)).withColumn("back", piece_text("ids", path))
     library = sentencepiece.SentencePieceProcessor(model_file=path)
+    digests = {r.doc_id: r for r in encoded_and_back(texts(values), path).collect()}
     for row in rows.collect():
         want = library.encode(row.text or "")
         assert row.ids == want and row.back == library.decode(want)
+        own = digests[row.doc_id]
+        assert own.n_tokens == len(want) and own.ids_sha256 == sha256(",".join(map(str, want)).encode()).hexdigest()
+        assert own.decoded_sha256 == sha256(row.back.encode()).hexdigest()
+    assert encoded_and_back(texts([]), path).count() == 0
+
+
+def test_very_long_words(tokenizers):
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+    random.seed(4)
+    words = ["a" * 9999, "".join(random.choices("abcdefghinorst", k=40_000)), "abc" * 5000, "".join(random.choices("aé1.", k=9000))]
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert [np.frombuffer(b, np.int32).tolist() for b in PieceCodec(path).encode(words)] == library.encode(words)
 
 
 def test_any_ids_decode_as_the_library_does(tokenizers):
