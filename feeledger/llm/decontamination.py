@@ -16,6 +16,8 @@ listed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,23 +86,20 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     lengths = [*short, WINDOW]
 
-    def windows(texts: DataFrame, key: str) -> DataFrame:
-        """Every run of a window's length: key, place, length and hash."""
+    def windows(texts: DataFrame, key: str, wanted: Callable[[Column], Column]) -> DataFrame:
+        """Runs of a window's length for which ``wanted``: key, place, length and hash."""
         def cut(n: int) -> Column:
             return F.transform(_run("words", n, F.xxhash64), lambda h, i: F.struct(
                 i.alias("place"), F.lit(n).alias("length"), h.alias("window")))
 
-        return texts.select(key, F.inline(F.concat(*[cut(n) for n in lengths])))
+        return texts.select(key, F.inline(F.filter(F.concat(*[cut(n) for n in lengths]), wanted)))
 
-    wanted = windows(tests.where(F.size("words") >= WINDOW), "item_id").where(F.col("length") == WINDOW)
-    if short:
-        wanted = wanted.unionByName(windows(tests.where(F.size("words") < WINDOW), "item_id")
-                                    .join(tests.select("item_id", F.size("words").alias("length")).distinct(),
-                                          ["item_id", "length"], "left_semi"))
+    # Each row of an item has windows of its own length.
+    wanted = windows(tests, "item_id", lambda x: x["length"] == F.least(F.size("words"), F.lit(WINDOW)))
     wanted = wanted.groupBy("window", "length").agg(F.collect_set(F.col("item_id").cast("string")).alias("ids"))
     texts = (docs.select("doc_id", "text").join(sized(spark.read.parquet(f"{run}/near")), "doc_id")
              .select("doc_id", word_hashes(F.col("text")).alias("words")))
-    windows(texts, "doc_id").join(sized(wanted), ["window", "length"]).select(
+    windows(texts, "doc_id", lambda x: F.lit(True)).join(sized(wanted), ["window", "length"]).select(
         "doc_id", "place", (F.col("place") + F.col("length")).alias("end"), "ids"
     ).write.parquet(f"{run}/hits")
     hits = spark.read.parquet(f"{run}/hits")

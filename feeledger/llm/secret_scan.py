@@ -85,7 +85,7 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     postings = docs.select("doc_id", F.explode(F.array_compact(F.array(*[
         F.when(F.contains(low, F.lit(g)), F.lit(g)) for g in grams]))).alias("gram"))
     return (postings.join(F.broadcast(table), "gram").groupBy("doc_id", "kind", "clause", "size")
-            .count().where(F.col("count") == F.col("size"))
+            .agg(F.size(F.collect_set("gram")).alias("found")).where(F.col("found") == F.col("size"))
             .groupBy("doc_id").agg(F.collect_set("kind").alias("kinds")))
 
 
@@ -107,16 +107,19 @@ def _matches(rule: Rule, order: int, searched: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
-    """All spans in ``docs`` (doc_id, text): doc_id, rule (its place in ``rules``), start, end."""
-    docs = docs.select("doc_id", "text").where(F.col("text").isNotNull())
+    """All spans in ``docs`` (doc_id, text): doc_id, rule (its place in ``rules``), start, end.
+
+    A row that occurs twice has its spans listed twice.
+    """
+    docs = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).where(F.col("text").isNotNull())
     marked = docs.join(candidates(docs, rules), "doc_id", "left")
     found = F.concat(*[
         _matches(rule, n, F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False))
                  if trigram_query(rule.pattern) else F.lit(True))
         for n, rule in enumerate(rules)])
-    rows = marked.select("doc_id", F.inline(found))
+    rows = marked.select("doc_id", "row", F.inline(found))
     # The text between matches and the matches so far add up to each position.
-    order = Window.partitionBy("doc_id", "rule").orderBy("place")
+    order = Window.partitionBy("row", "rule").orderBy("place")
     return (rows.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(order))
             .where("real").select("doc_id", "rule", (F.col("end") - F.col("length")).alias("start"), "end"))
 
@@ -130,7 +133,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.array(*[F.lit(r.kind) for r in rules])
     text = F.concat_ws(":", F.get(kinds, F.col("rule")), F.col("start"), F.col("end"))
     spans = (spark.read.parquet(run).groupBy("doc_id")
-             .agg(F.sort_array(F.collect_list(F.struct("start", "rule", text.alias("span")))).alias("s")))
+             .agg(F.sort_array(F.collect_set(F.struct("start", "rule", text.alias("span")))).alias("s")))
 
     def joined(column: Column) -> Column:
         return F.array_join(F.transform(column, lambda x: x["span"]), ",")

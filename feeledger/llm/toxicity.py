@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from feeledger.llm.languages import held_out
-from feeledger.llm.words import text_bytes, word_hashes
+from feeledger.llm.words import row_ranges, text_bytes, word_hashes
 from feeledger.session import new_run_dir
 from feeledger.sources.tables import read_table
 
@@ -38,6 +38,7 @@ NEIGHBOURS = 15
 TOXIC_FROM = 0.3
 _STEMS = (4, 5, 6)
 _BLOCK = 64
+_PART_BYTES = 1 << 21
 _VOTE = StructType([StructField("score", DoubleType()),
                     StructField("evidence", ArrayType(LongType()))])
 
@@ -51,6 +52,13 @@ def row_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.tile(rows, len(salted)), np.concatenate(salted).view(np.int64)
 
 
+def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few bytes, as every byte of text takes many while it is hashed."""
+    for batch in batches:
+        for low, high in row_ranges(text_bytes(batch.column("text"))[1], _PART_BYTES):
+            yield batch.slice(low, high - low)
+
+
 def _example_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic and clean texts of a task hold each term."""
     terms, toxic = [np.empty(0, np.int64)], [np.empty(0, bool)]
@@ -95,7 +103,7 @@ def term_vectors(docs: DataFrame, chosen: np.ndarray) -> DataFrame:
         terms = shared.value
         maybe = np.zeros(1 << 20, bool)  # tells most other terms apart without a search
         maybe[terms & 0xFFFFF] = True
-        for batch in batches:
+        for batch in parts_of(batches):
             rows, found = row_terms(batch.column("text"))
             kept = np.flatnonzero(maybe[found & 0xFFFFF])
             place = np.searchsorted(terms, found[kept])
