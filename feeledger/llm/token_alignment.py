@@ -41,7 +41,8 @@ from feeledger.llm.words import row_ranges, text_bytes
 from feeledger.session import new_run_dir
 from feeledger.sources.tables import read_table
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
+_AT_ONCE = 10_000  # words; the library keeps much more than the ids of each
 _SPACE = "▁"
 # A word goes on over spaces that follow other white space.
 _WORD = re.compile(r" (?:[^ ]|(?<=\s) )*")
@@ -90,7 +91,8 @@ class Aligner:
 
         ``left`` and ``right`` are the linked ids, ``owner`` the word of each link.
         """
-        ids_a = [x.ids for x in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        ids_a = [x.ids for low in range(0, len(words), _AT_ONCE)
+                 for x in self.a.encode_batch_fast(words[low:low + _AT_ONCE], add_special_tokens=False)]
         ids_b = self.b.encode([w[1:] for w in words], num_threads=1)
         # The library leaves out the space it adds if nothing follows it.
         ids_b = [x or [self.b.piece_to_id(_SPACE)] for x in ids_b]
