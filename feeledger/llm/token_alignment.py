@@ -41,8 +41,8 @@ from feeledger.llm.words import row_ranges, text_bytes
 from feeledger.session import new_run_dir
 from feeledger.sources.tables import read_table
 
-BLOCK_BYTES = 6 << 20
-_AT_ONCE = 10_000  # words; the library keeps much more than the ids of each
+BLOCK_BYTES = 3 << 20
+_AT_ONCE = 10_000  # words
 _SPACE = "▁"
 # A word goes on over spaces that follow other white space.
 _WORD = re.compile(r" (?:[^ ]|(?<=\s) )*")
@@ -91,8 +91,7 @@ class Aligner:
 
         ``left`` and ``right`` are the linked ids, ``owner`` the word of each link.
         """
-        ids_a = [x.ids for low in range(0, len(words), _AT_ONCE)
-                 for x in self.a.encode_batch_fast(words[low:low + _AT_ONCE], add_special_tokens=False)]
+        ids_a = [x.ids for x in self.a.encode_batch_fast(words, add_special_tokens=False)]
         ids_b = self.b.encode([w[1:] for w in words], num_threads=1)
         # The library leaves out the space it adds if nothing follows it.
         ids_b = [x or [self.b.piece_to_id(_SPACE)] for x in ids_b]
@@ -146,7 +145,11 @@ def _block(aligner: Aligner, texts: list[str | None]) -> dict[str, list]:
     """The columns of a block, but for its number and documents."""
     cut = [_words(t) for t in texts]
     number = {w: i for i, w in enumerate(sorted(set().union(*cut)))}
-    own = aligner.align([" " + w for w in number])
+    names, parts = [" " + w for w in number], []
+    for low in range(0, max(1, len(names)), _AT_ONCE):
+        parts.append(aligner.align(names[low:low + _AT_ONCE]))
+        parts[-1]["owner"] += low
+    own = {n: np.concatenate([p[n] for p in parts]) for n in parts[0] if n != "groups"}
     words = [np.fromiter(map(number.__getitem__, c), np.int32, len(c)) for c in cut]
     words = [w if own["good"][w].all() else w[:0] for w in words]
     sizes = np.array([len(w) for w in words], np.int64)
@@ -168,7 +171,7 @@ def _block(aligner: Aligner, texts: list[str | None]) -> dict[str, list]:
     vector = np.zeros(len(aligner.same), np.int64)
     vector[pairs[same] >> 32] = held[same]
     kept = np.flatnonzero(vector)
-    groups = own["groups"]
+    groups = [g for p in parts for g in p["groups"]]
     shown = ["".join(map(groups.__getitem__, w.tolist())).rstrip(";") for w in words]
     # Links are numbered: places among the other pairs, or -1 - id of A on the identity map.
     places = np.where(same, -1 - (pairs >> 32), np.cumsum(~same) - 1)
