@@ -37,14 +37,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from feeledger.llm.words import row_ranges, text_bytes
+from feeledger.llm.words import distinct_words, row_ranges, text_bytes
 from feeledger.session import new_run_dir
 from feeledger.sources.tables import read_table
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 2 << 20
 _AT_ONCE = 10_000  # words
 _SPACE = "▁"
-# A word goes on over spaces that follow other white space.
+# Texts whose spaces don't all stand alone between words; there, a word goes on over spaces
+# that follow other white space.
+_ODD = r"^$|^ | $|[\s\x0b\x1c-\x1f\x85\pZ] "
 _WORD = re.compile(r" (?:[^ ]|(?<=\s) )*")
 _BLOCKS = ("block bigint, docs array<bigint>, sizes array<int>, words array<int>, starts array<int>, "
            "links array<int>, pairs array<bigint>, held array<int>, same array<int>, same_held array<int>, "
@@ -57,6 +59,7 @@ class Aligner:
     """Encodes words with both tokenizers and links their tokens."""
 
     def __init__(self, path_a: str, path_b: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.a = Tokenizer.from_file(path_a)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
@@ -125,14 +128,10 @@ def _aligner(path_a: str, path_b: str) -> Aligner:
     return Aligner(path_a, path_b)
 
 
-def _words(text: str | None) -> list[str]:
-    """A space and the text, cut before spaces that follow something else than white space."""
-    if not text:
-        return []
-    words = text.split(" ")
-    if all(words) and not any(map(str.isspace, {w[-1] for w in words})):
-        return words
-    return [w[1:] for w in _WORD.findall(" " + text)]
+def _words(text: str) -> list[str]:
+    """A space and the text, cut before spaces that follow something else than white space;
+    the words are given without their first space."""
+    return [w[1:] for w in _WORD.findall(" " + text)] if text else []
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -141,19 +140,19 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
 
 
-def _block(aligner: Aligner, texts: list[str | None]) -> dict[str, list]:
+def _block(aligner: Aligner, texts: pa.Array) -> dict[str, list]:
     """The columns of a block, but for its number and documents."""
-    cut = [_words(t) for t in texts]
-    number = {w: i for i, w in enumerate(sorted(set().union(*cut)))}
+    number, flat, sizes = distinct_words(texts, _ODD, _words)
     names, parts = [" " + w for w in number], []
     for low in range(0, max(1, len(names)), _AT_ONCE):
         parts.append(aligner.align(names[low:low + _AT_ONCE]))
         parts[-1]["owner"] += low
     own = {n: np.concatenate([p[n] for p in parts]) for n in parts[0] if n != "groups"}
-    words = [np.fromiter(map(number.__getitem__, c), np.int32, len(c)) for c in cut]
-    words = [w if own["good"][w].all() else w[:0] for w in words]
-    sizes = np.array([len(w) for w in words], np.int64)
-    flat, doc = np.concatenate(words), np.repeat(np.arange(len(texts)), sizes)
+    doc = np.repeat(np.arange(len(texts)), sizes)
+    if not own["good"].all():  # a document with such a word has no tokens
+        kept = np.bincount(doc, ~own["good"][flat], len(texts))[doc] == 0
+        flat, doc = flat[kept], doc[kept]
+        sizes = np.bincount(doc, minlength=len(texts))
     totals = {n: np.bincount(doc, own[n][flat], len(texts)).astype(np.int64) for n in ("n_a", "n_b", "n_groups")}
 
     linked = own["left"] << 32 | own["right"]
@@ -172,7 +171,9 @@ def _block(aligner: Aligner, texts: list[str | None]) -> dict[str, list]:
     vector[pairs[same] >> 32] = held[same]
     kept = np.flatnonzero(vector)
     groups = [g for p in parts for g in p["groups"]]
-    shown = ["".join(map(groups.__getitem__, w.tolist())).rstrip(";") for w in words]
+    ends = np.cumsum(sizes)
+    shown = ["".join(map(groups.__getitem__, flat[low:high].tolist())).rstrip(";")
+             for low, high in zip((ends - sizes).tolist(), ends.tolist())]
     # Links are numbered: places among the other pairs, or -1 - id of A on the identity map.
     places = np.where(same, -1 - (pairs >> 32), np.cumsum(~same) - 1)
     return {"sizes": sizes, "words": flat, "starts": starts, "links": places[link], "pairs": pairs[~same],
@@ -200,7 +201,7 @@ def write_blocks(docs: DataFrame, path: str, tokenizer_a: str, tokenizer_b: str)
         for batch in batches:
             _, offsets = text_bytes(batch.column("text"))
             for low, high in row_ranges(offsets, BLOCK_BYTES):
-                made = _block(aligner, batch.column("text")[low:high].to_pylist())
+                made = _block(aligner, batch.column("text")[low:high])
                 yield _batch({"block": block, "docs": batch.column("doc_id")[low:high].to_pylist(), **made}, schema)
                 block += 1
 
@@ -249,7 +250,8 @@ def aligned_documents(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> Da
                        for n in batch.schema.names if n != "block"}
                 yield pa.RecordBatch.from_arrays(_totals(own, counts, best), schema=schema)
 
-    rows = blocks.drop("held", "same", "same_held").join(asked, "block", "left")
+    # The counts of a block are few, so that its long rows need no sorting.
+    rows = blocks.drop("held", "same", "same_held").join(asked.hint("shuffle_hash"), "block", "left")
     return rows.mapInArrow(added, _RESULT)
 
 

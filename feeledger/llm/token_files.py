@@ -58,6 +58,7 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]

@@ -10,10 +10,11 @@ letters are lower-cased first.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
 _LETTERS = np.zeros(256, np.uint64)
@@ -55,6 +56,24 @@ def row_ranges(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         low = high
 
 
+def distinct_words(column: pa.Array, odd: str, cut: Callable[[str], list[str]]
+                   ) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Cut texts at single spaces: (different words, word of each place, words of each row).
+
+    Rows that match the expression ``odd`` are cut by ``cut`` instead. Only those and the
+    different words become Python strings.
+    """
+    column = column.fill_null("")
+    strange = pc.match_substring_regex(column, odd).to_numpy(zero_copy_only=False)
+    lists = pc.split_pattern(column, " ")
+    if strange.any():
+        own = pa.array([cut(t) for t in column.filter(pa.array(strange)).to_pylist()], lists.type)
+        places = np.concatenate([np.flatnonzero(~strange), np.flatnonzero(strange)])
+        lists = pa.concat_arrays([lists.filter(pa.array(~strange)), own]).take(pa.array(np.argsort(places)))
+    flat = lists.flatten().dictionary_encode()
+    return flat.dictionary.to_pylist(), flat.indices.to_numpy(), pc.list_value_length(lists).to_numpy()
+
+
 def word_hashes(raw: np.ndarray, offsets: np.ndarray, prefixes: tuple[int, ...] = ()
                 ) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """(hash of every word, word offsets of the rows, hashes of each word's first bytes).
