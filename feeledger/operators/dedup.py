@@ -70,10 +70,11 @@ def expiring(occurrences: DataFrame, keys: list[str], ts_col: str,
     secs = F.unix_micros(F.col(ts_col)) if dict(occurrences.dtypes)[ts_col].startswith(
         "timestamp") else F.col(ts_col) * 1000000
     occ = occurrences.withColumn("_us", secs)
-    counts = occ.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    tagged = occ.join(counts, keys)
-    small = tagged.where(F.col("_n") <= array_limit)
-    large = tagged.where(F.col("_n") > array_limit)
+    # Counting combines before the shuffle, so that a hot identity costs one row a task.
+    frequent = (occ.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > array_limit)
+                .select(*keys).checkpoint())
+    split = not frequent.isEmpty()
+    small = occ.join(frequent, keys, "left_anti") if split else occ
 
     retention_us = retention_seconds * 1000000
     payload = [c for c in occurrences.columns if c not in keys]
@@ -85,7 +86,9 @@ def expiring(occurrences: DataFrame, keys: list[str], ts_col: str,
     picked = grouped.select(*keys, F.explode(F.transform("_kept", lambda i: F.col("_rows")[i]))
                             .alias("_r"))
     small_out = picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in payload])
-    large_out = _expiring_rounds(large.drop("_n"), keys, payload, order_cols, ts_col,
+    if not split:
+        return small_out
+    large_out = _expiring_rounds(occ.join(frequent, keys, "left_semi"), keys, payload, order_cols, ts_col,
                                  retention_us)
     return small_out.unionByName(large_out)
 

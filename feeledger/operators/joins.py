@@ -126,30 +126,32 @@ class BlockRanges:
 
 
 def change_periods(log: DataFrame, block: str, tx: str, rank: Column, values: list[str],
-                   ranges: BlockRanges) -> DataFrame:
+                   ranges: BlockRanges, by: tuple[str, ...] = ()) -> DataFrame:
     """The log as periods of the chain that don't overlap: ``_from``, ``_to``, ``values``.
 
     Positions are structs (b, t) of block and transaction. From ``_from`` (inclusive) to
     ``_to`` (exclusive; null: open) the change with the smallest ``rank`` among all changes
-    up to ``_from`` holds. Changes are put in order within block ranges; a table with one
+    up to ``_from`` holds. With ``by``, each group of these columns has periods of its own.
+    Changes are put in order within block ranges; a table with one
     row per range hands the best earlier change and the next position across them.
     """
     best = F.min(F.struct(rank.alias("_r"), *[F.col(v) for v in values])).alias("_best")
     spots = (log.where(F.col(block).isNotNull())
-             .groupBy(ranges.of(F.col(block)).alias("_range"), _position(block, tx).alias("_from"))
+             .groupBy(*by, ranges.of(F.col(block)).alias("_range"), _position(block, tx).alias("_from"))
              .agg(best))
-    chain = Window.orderBy("_range")
-    across = spots.groupBy("_range").agg(F.min("_best").alias("_b"), F.min("_from").alias("_f")).select(
-        "_range", F.lead("_f").over(chain).alias("_next"),
+    chain = Window.partitionBy(*by).orderBy("_range")
+    across = spots.groupBy(*by, "_range").agg(F.min("_best").alias("_b"), F.min("_from").alias("_f")).select(
+        *by, "_range", F.lead("_f").over(chain).alias("_next"),
         F.min("_b").over(chain.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    within = Window.partitionBy("_range").orderBy("_from")
+    within = Window.partitionBy(*by, "_range").orderBy("_from")
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ordered = spots.select("_range", "_from", F.lead("_from").over(within).alias("_follower"),
+    ordered = spots.select(*by, "_range", "_from", F.lead("_from").over(within).alias("_follower"),
                            F.min("_best").over(running).alias("_best"))
     winner = F.least("_best", "_before").alias("_win")
-    return (ordered.join(F.broadcast(across), "_range")
-            .select("_from", F.coalesce("_follower", "_next").alias("_to"), winner)
-            .select("_from", "_to", *[F.col(f"_win.{v}").alias(v) for v in values]))
+    # Without groups there is one row for each range; with them, Spark sees to the size.
+    return (ordered.join(across if by else F.broadcast(across), [*by, "_range"])
+            .select(*by, "_from", F.coalesce("_follower", "_next").alias("_to"), winner)
+            .select(*by, "_from", "_to", *[F.col(f"_win.{v}").alias(v) for v in values]))
 
 
 def _position(block: str, tx: str) -> Column:
@@ -159,23 +161,26 @@ def _position(block: str, tx: str) -> Column:
 def asof_lookup(facts: DataFrame, log: DataFrame, fact_block: str, fact_tx: str,
                 log_block: str, log_tx: str, rank: Column, values: list[str],
                 broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-                span: LogSpan | None = None) -> DataFrame:
+                span: LogSpan | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Backward as-of lookup on chain position, inclusive, with no equality key.
 
     A change is eligible for a fact when its (block, tx) is at most the fact's; among
     eligible changes the smallest ``rank`` wins (rank is evaluated on ``log``). Adds the
     winner's ``values`` to every fact, null when nothing is eligible. ``span``, when the
-    caller already measured the log, saves a pass over it.
+    caller already measured the log, saves a pass over it. With ``by``, only changes that
+    agree with the fact in these columns are eligible.
     """
     if span is None:
         span = LogSpan(*log.agg(span_of(log_block).alias("s")).first().s)
     ranges = BlockRanges.over(span)
-    periods = change_periods(log, log_block, log_tx, rank, values, ranges)
+    periods = change_periods(log, log_block, log_tx, rank, values, ranges, by)
     covered = F.sequence(ranges.of(F.col("_from.b")), ranges.of(F.col("_to.b")))
-    listed = periods.select("*", F.explode(covered).alias("_range"))
+    listed = periods.select("*", F.explode(covered).alias("_range")).withColumnsRenamed({c: f"_by_{c}" for c in by})
     side = F.broadcast(listed) if span.rows <= broadcast_limit else listed
     placed = facts.withColumns({"_at": _position(fact_block, fact_tx),
                                 "_block_range": ranges.of(F.col(fact_block))})
     holds = ((F.col("_block_range") == F.col("_range")) & (F.col("_from") <= F.col("_at"))
              & (F.col("_to").isNull() | (F.col("_at") < F.col("_to"))))
+    for column in by:
+        holds = holds & (F.col(column) == F.col(f"_by_{column}"))
     return placed.join(side, holds, "left").select(*facts.columns, *values)

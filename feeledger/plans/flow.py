@@ -8,25 +8,30 @@ on its own. All read the staged tables of ``plans.staging`` or the enriched fact
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feeledger.constants import (
     BAD_ENVELOPE,
     COLLECT,
     CURRENCY,
-    KNOWN_TYPES,
     PUBLICATION,
     TREASURY,
     TREASURY_FEE,
 )
 from feeledger.operators.envelopes import FREE, OK, REJECTED, data_json, parse_events
+from feeledger.operators.joins import DEFAULT_BROADCAST_LIMIT
 from feeledger.plans.ledger import classify_collects, run_ledger
-from feeledger.plans.staging import stage
+from feeledger.plans.staging import Staged, stage
+from feeledger.session import new_run_dir
 from feeledger.sources.history import read_history_live, with_arrival_seq
+from feeledger.sources.ordering import arrival_key
 from feeledger.sources.snapshot import snapshot_scan as read_snapshot_publications
 from feeledger.sources.snapshot import snapshot_to_events as read_snapshot_envelopes
 from feeledger.sources.topic import event_source as read_event_source
+from feeledger.streaming.visibility import number_seen
 
 REJECT_COLUMNS = ("reject_reason", "record", "source", "topic_partition", "topic_offset")
 LOG_NAMES = {CURRENCY: "currency", TREASURY: "treasury", TREASURY_FEE: "treasury_fee"}
@@ -118,16 +123,54 @@ def dedup_first(spark: SparkSession, folder: str) -> DataFrame:
         "origin", "topic_partition", "topic_offset", "n_seen")
 
 
+#: The columns of each typed table, besides where a row came from.
+ROUTED = {
+    COLLECT: ("collect", ("profile_id", "pub_id", "root_profile_id", "root_pub_id", "collector", "referral", "hash",
+                          "log_index", "tx_index", "block_number", "ts")),
+    PUBLICATION: ("publication", ("profile_id", "pub_id", "pub_type", "collect_module", "amount_raw", "currency",
+                                  "recipient", "referral_fee", "fee_type", "pointed_profile_id", "pointed_pub_id")),
+    CURRENCY: ("currency", ("hash", "log_index", "currency", "decimals", "ts")),
+    TREASURY: ("treasury", ("hash", "log_index", "block_number", "tx_index", "new_treasury", "ts")),
+    TREASURY_FEE: ("treasury_fee", ("hash", "log_index", "block_number", "tx_index", "new_treasury_fee", "ts")),
+}
+
+
+def write_routed(spark: SparkSession, staged: Staged, path: str) -> dict[str, str]:
+    """Write one table per event type, each with the columns of its type only; their paths by name.
+
+    The staged events are stored by type, so that each table reads its own rows.
+    """
+    found = {}
+    for event_type, (name, columns) in ROUTED.items():
+        found[name] = f"{path}/{name}"
+        (staged.events_of(spark, event_type).select(*columns, "origin", "topic_partition", "topic_offset", "kafka_ts")
+         .write.parquet(found[name]))
+    return found
+
+
 def route_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per routed typed table after dedup; empty tables appear with n = 0."""
-    events = stage(spark, folder).events(spark)
-    counts = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("n"))
-    names = {COLLECT: "collect", PUBLICATION: "publication", CURRENCY: "currency",
-             TREASURY: "treasury", TREASURY_FEE: "treasury_fee"}
-    all_types = spark.createDataFrame([(t, names[t]) for t in KNOWN_TYPES],
-                                      "event_type string, routed_type string")
-    return (all_types.join(counts, "event_type", "left")
-            .select("routed_type", F.coalesce(F.col("n"), F.lit(0).cast("bigint")).alias("n")))
+    """Write the typed tables and count their rows; empty tables appear with n = 0."""
+    tables = write_routed(spark, stage(spark, folder), new_run_dir(spark, "routed"))
+    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("routed_type"), "n")
+              for name, path in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def arrival_ranks(changes: DataFrame, everything: DataFrame) -> DataFrame:
+    """``changes`` with ``arrival_seq``, their place among the rows of ``everything``.
+
+    Every row finds how many changes had arrived by then, without a shuffle; rows are counted
+    per such number, and the sums up to a change are its place.
+    """
+    key = arrival_key()
+    with_own = F.struct(key["ts"].alias("ts"), key["part"].alias("part"), (key["off"] + 1).alias("off"))
+    placed, numbered = number_seen(everything.select(with_own.alias("until")), changes, "until", DEFAULT_BROADCAST_LIMIT)
+    upto = Window.orderBy("_seen")
+    sums = placed.groupBy("_seen").count().select("_seen", F.sum("count").over(upto).alias("arrival_seq"))
+    # Nothing comes before the first change if no row has the number 0.
+    before = sums.select((F.col("_seen") + 1).alias("_number"), "arrival_seq")
+    return (numbered.join(before, "_number", "left").withColumn("arrival_seq", F.coalesce("arrival_seq", F.lit(0)))
+            .drop("_number", "_ts", "_place"))
 
 
 def dimension_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,8 +178,7 @@ def dimension_logs(spark: SparkSession, folder: str) -> DataFrame:
     staged = stage(spark, folder)
     logs = staged.events(spark).where(F.col("event_type").isin(*LOG_NAMES))
     name = F.create_map(*[F.lit(x) for kv in LOG_NAMES.items() for x in kv])
-    out = staged.with_seq(spark, logs)
-    return out.select(
+    return arrival_ranks(logs, staged.parsed(spark)).select(
         F.try_element_at(name, F.col("event_type")).alias("log"),
         F.col("hash").alias("transaction_hash"), F.col("log_index"),
         "currency", "decimals", "block_number",

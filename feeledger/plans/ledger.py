@@ -156,20 +156,34 @@ def to_ledger(enriched: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LedgerRun:
-    """Staged inputs plus the enriched facts of one input folder."""
+    """Staged inputs of one folder and the tables written for it: ``enriched`` facts, the
+    ``ledger``, and its ``rejects`` once they were asked for."""
 
     staged: Staged
-    enriched_path: str
+    run_dir: str
 
     def enriched(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.enriched_path)
+        return spark.read.parquet(f"{self.run_dir}/enriched")
 
     def ledger(self, spark: SparkSession) -> DataFrame:
-        return to_ledger(self.enriched(spark))
+        return spark.read.parquet(f"{self.run_dir}/ledger")
+
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        """Every record kept out of the ledger for a fault; written on first use."""
+        path = f"{self.run_dir}/rejects"
+        with _LOCK:
+            if path not in _WRITTEN:
+                early = (self.staged.parsed(spark).where(F.col("status") == REJECTED)
+                         .select("reject_reason", "record", "source", "topic_partition", "topic_offset"))
+                late = lookup_rejects(spark, self.staged.folder, self.enriched(spark))
+                early.unionByName(late).write.parquet(path)
+                _WRITTEN.add(path)
+        return spark.read.parquet(path)
 
 
 _LOCK = threading.Lock()
 _RUNS: dict[tuple[str, str, int], LedgerRun] = {}
+_WRITTEN: set[str] = set()
 
 
 def build_enriched(spark: SparkSession, staged: Staged, options: LedgerOptions) -> DataFrame:
@@ -186,15 +200,15 @@ def build_enriched(spark: SparkSession, staged: Staged, options: LedgerOptions)
 
 def run_ledger(spark: SparkSession, folder: str, options: LedgerOptions | None = None
                ) -> LedgerRun:
-    """Stage ``folder`` and write the enriched facts (once per application and state of the folder)."""
+    """Stage ``folder`` and write the enriched facts and the ledger (once per application and state of the folder)."""
     key = (spark.sparkContext.applicationId, os.path.abspath(folder), folder_version(spark, folder))
     with _LOCK:
         if options is None and key in _RUNS:
             return _RUNS[key]
     staged = stage(spark, folder)
-    path = f"{new_run_dir(spark, 'ledger')}/enriched"
-    build_enriched(spark, staged, options or LedgerOptions()).write.parquet(path)
-    run = LedgerRun(staged, path)
+    run = LedgerRun(staged, new_run_dir(spark, "ledger"))
+    build_enriched(spark, staged, options or LedgerOptions()).write.parquet(f"{run.run_dir}/enriched")
+    to_ledger(run.enriched(spark)).write.parquet(f"{run.run_dir}/ledger")
     if options is None:
         with _LOCK:
             _RUNS[key] = run
@@ -228,10 +242,7 @@ def lookup_rejects(spark: SparkSession, folder: str, enriched: DataFrame,
 
 def fee_ledger_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every record kept out of the ledger for a fault, with the first reason."""
-    run = run_ledger(spark, folder)
-    early = (run.staged.parsed(spark).where(F.col("status") == REJECTED)
-             .select("reject_reason", "record", "source", "topic_partition", "topic_offset"))
-    return early.unionByName(lookup_rejects(spark, folder, run.enriched(spark)))
+    return run_ledger(spark, folder).rejects(spark)
 
 
 __all__ = ["LedgerOptions", "classify_collects", "publication_terms", "join_root_publication",

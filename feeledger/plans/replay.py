@@ -18,12 +18,11 @@ from feeledger.constants import (
     TREASURY,
     TREASURY_FEE,
 )
-from feeledger.plans.ledger import LedgerOptions, log_spans, run_ledger, to_ledger
+from feeledger.plans.ledger import LedgerOptions, run_ledger, to_ledger
 from feeledger.streaming.visibility import enrich_visible
 
 REPLAYABLE = (NO_CURRENCY, NO_TREASURY_LOG, NO_FEE)
-INT_MAX = 2**31 - 1
-LONG_MAX = 2**63 - 1
+LAST_PARTITION = 2**15 - 1  # after every partition of a topic
 
 
 def arrived_by_own_time() -> F.Column:
@@ -31,8 +30,8 @@ def arrived_by_own_time() -> F.Column:
     collect's (snapshot rows always qualify)."""
     return F.struct(F.lit(1).alias("src"),
                     F.unix_micros(F.col("kafka_ts")).alias("ts"),
-                    F.lit(INT_MAX).alias("part"),
-                    F.lit(LONG_MAX).cast("bigint").alias("off"))
+                    F.lit(LAST_PARTITION).alias("part"),
+                    F.lit(0).cast("bigint").alias("off"))
 
 
 def reject_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,11 +39,9 @@ def reject_replay(spark: SparkSession, folder: str) -> DataFrame:
     run = run_ledger(spark, folder)
     logs = run.staged.events(spark).where(
         F.col("event_type").isin(CURRENCY, TREASURY, TREASURY_FEE))
-    spans = log_spans(logs)
     full = run.enriched(spark)
     bounded = enrich_visible(full.withColumn("_bound", arrived_by_own_time()), logs,
-                             "_bound", LedgerOptions().broadcast_limit,
-                             sum(s.rows for s in spans.values()))
+                             "_bound", LedgerOptions().broadcast_limit)
     replayable = bounded.where(F.col("reject_reason").isin(*REPLAYABLE)).select(
         "pro_id", "hash", "log_idx")
     ledger = to_ledger(full)

@@ -7,23 +7,18 @@ replaces them (last write wins, the block number written from the block number).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeledger.constants import LEDGER_DDL, LEDGER_KEY, LEDGER_NAMES, LEDGER_TARGET
-from feeledger.operators.sinks import (
-    INSERT_IF_ABSENT,
-    UPSERT,
-    KeyedTable,
-    fan_out,
-    insert_if_absent,
-    upsert,
-)
+from feeledger.constants import LEDGER_DDL, LEDGER_KEY, LEDGER_NAMES, LEDGER_TARGET, SINK_BATCH_ROWS
+from feeledger.operators.sinks import INSERT_IF_ABSENT, UPSERT, KeyedTable, fan_out, with_retries
 from feeledger.plans.ledger import fee_ledger
 from feeledger.session import new_run_dir
 from feeledger.sources.tables import read_table
 
-RULES = {INSERT_IF_ABSENT: insert_if_absent, UPSERT: upsert}
+MODES = (INSERT_IF_ABSENT, UPSERT)
 
 
 def current_target(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,21 +27,17 @@ def current_target(spark: SparkSession, folder: str) -> DataFrame:
             .dropDuplicates(list(LEDGER_KEY)))
 
 
-def new_sink(spark: SparkSession, path: str, initial: DataFrame) -> KeyedTable:
-    table = KeyedTable(spark, path, LEDGER_KEY, LEDGER_DDL)
-    table.create(initial)
+def ledger_sink(spark: SparkSession, path: str, mode: str, initial: DataFrame | None = None) -> KeyedTable:
+    """The sink at ``path``; a new one starts with the rows of ``initial``."""
+    table = KeyedTable(spark, path, LEDGER_KEY, LEDGER_DDL, mode)
+    if initial is not None and not table.exists():
+        table.write(initial)
     return table
 
 
-def write_sink(table: KeyedTable, rows: DataFrame, mode: str, write_id: str) -> None:
-    rule = RULES[mode]
-    table.merge(rows, lambda current, new: rule(current, new, LEDGER_KEY), write_id)
-
-
 def _single_sink(spark: SparkSession, folder: str, mode: str) -> DataFrame:
-    run_dir = new_run_dir(spark, f"sink-{mode}")
-    table = new_sink(spark, f"{run_dir}/{mode}", current_target(spark, folder))
-    write_sink(table, fee_ledger(spark, folder), mode, "ledger")
+    table = ledger_sink(spark, f"{new_run_dir(spark, 'sink')}/{mode}", mode, current_target(spark, folder))
+    table.write(fee_ledger(spark, folder), batch=0)
     return table.read()
 
 
@@ -60,17 +51,37 @@ def sink_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return _single_sink(spark, folder, UPSERT)
 
 
+def land_ledger(rows: DataFrame, path: str, rows_per_batch: int = SINK_BATCH_ROWS) -> None:
+    """Write ledger rows as files of at most ``rows_per_batch`` rows, each a batch for sinks."""
+    rows.coalesce(8).write.option("maxRecordsPerFile", rows_per_batch).parquet(path)
+
+
+def feed_sinks(spark: SparkSession, landed: str, progress: str,
+               sinks: dict[str, Callable[[DataFrame, int], None]]) -> None:
+    """Send every landed batch to each sink, each at its own pace.
+
+    A sink is a function of rows and batch number. It has its own checkpoint below
+    ``progress``, so that a sink that failed goes on with the batch it failed in, while the
+    others don't see that batch again. A batch has a few retries; if they are used up, the
+    other sinks are still fed, and then the error is raised.
+    """
+    def feed(name: str, sink: Callable[[DataFrame, int], None]) -> None:
+        def write(rows: DataFrame, batch: int) -> None:
+            with_retries(lambda: sink(rows, batch))
+
+        source = spark.readStream.schema(LEDGER_DDL).option("maxFilesPerTrigger", 1).parquet(landed)
+        (source.writeStream.foreachBatch(write).option("checkpointLocation", f"{progress}/{name}")
+         .trigger(availableNow=True).start().awaitTermination())
+
+    fan_out({name: (lambda n=name, s=sink: feed(n, s)) for name, sink in sinks.items()}, retries=0)
+
+
 def sink_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    """Both sinks after sending every ledger row to each, with retries per sink."""
-    run_dir = new_run_dir(spark, "sink-fanout")
+    """Both sinks after sending every ledger row to each, in batches of their own pace."""
+    run = new_run_dir(spark, "sink-fanout")
     initial = current_target(spark, folder)
-    tables = {mode: new_sink(spark, f"{run_dir}/{mode}", initial)
-              for mode in (INSERT_IF_ABSENT, UPSERT)}
-    rows = fee_ledger(spark, folder)
-    fan_out({mode: (lambda t=table, m=mode: write_sink(t, rows, m, "ledger"))
-             for mode, table in tables.items()})
-    out = None
-    for mode, table in tables.items():
-        part = table.read().select(F.lit(mode).alias("sink"), *LEDGER_NAMES)
-        out = part if out is None else out.unionByName(part)
-    return out
+    tables = {mode: ledger_sink(spark, f"{run}/{mode}", mode, initial) for mode in MODES}
+    land_ledger(fee_ledger(spark, folder), f"{run}/ledger")
+    feed_sinks(spark, f"{run}/ledger", f"{run}/progress", {mode: table.write for mode, table in tables.items()})
+    parts = [table.read().select(F.lit(mode).alias("sink"), *LEDGER_NAMES) for mode, table in tables.items()]
+    return parts[0].unionByName(parts[1])

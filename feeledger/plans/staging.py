@@ -78,15 +78,6 @@ class Staged:
                 _SEQUENCED.add(self.sequenced_path)
         return spark.read.parquet(self.sequenced_path)
 
-    def with_seq(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
-        """Attach ``arrival_seq`` to staged rows by their arrival columns."""
-        seq = self.sequenced(spark).select(
-            *[F.col(c).alias(f"_s_{c}") for c in ARRIVAL_COLUMNS], "arrival_seq"
-        ).dropDuplicates([f"_s_{c}" for c in ARRIVAL_COLUMNS])
-        # Snapshot rows have no broker time, so the arrival columns compare null-safe.
-        cond = [rows[c].eqNullSafe(seq[f"_s_{c}"]) for c in ARRIVAL_COLUMNS]
-        return rows.join(seq, cond, "left").drop(*[f"_s_{c}" for c in ARRIVAL_COLUMNS])
-
 
 def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     """``df`` spread over all cores when its scan yields too few partitions.

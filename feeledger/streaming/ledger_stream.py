@@ -1,8 +1,8 @@
-"""The fee ledger as a Structured Streaming query, and as scheduled incremental runs.
+"""The fee ledger as a Structured Streaming query, run for good or at scheduled times.
 
-Both drive the same micro-batch step (``streaming.state.advance``): the stream through
-``foreachBatch`` with a checkpoint, the incremental runs over consecutive ranges of
-broker time. The snapshot enters in the first micro-batch.
+Both are the same query with the same checkpoint: a scheduled run takes what has landed since
+the last one and stops. The checkpoint knows which rows are done, so that a run that was
+stopped anywhere goes on with the batch it was in. The snapshot enters in the first batch.
 """
 
 from __future__ import annotations
@@ -16,13 +16,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feeledger.constants import LEDGER_NAMES, SINK_BATCH_ROWS, SINK_FLUSH_SECONDS, TOPIC_TABLE
-from feeledger.operators.sinks import INSERT_IF_ABSENT, UPSERT, Interrupted
-from feeledger.plans.sinks import current_target
+from feeledger.operators.sinks import INSERT_IF_ABSENT, UPSERT, Interrupted, fs_exists
+from feeledger.plans.sinks import MODES, current_target
 from feeledger.session import new_run_dir
 from feeledger.sources.snapshot import snapshot_to_events
 from feeledger.sources.tables import folder_version, read_table
-from feeledger.sources.topic import land_for_replay, replay_stream
-from feeledger.streaming.state import AUTHOR_KEY, AUTHOR_SUMS, BatchHooks, SinkWriter, StreamState, advance
+from feeledger.sources.topic import TOPIC_COLUMNS, TOPIC_DDL, land_for_replay, replay_stream
+from feeledger.streaming.state import (
+    AUTHOR_KEY,
+    AUTHOR_SUMS,
+    HOURLY_KEY,
+    HOURLY_SUMS,
+    BatchHooks,
+    SinkWriter,
+    StreamState,
+    admitted_events,
+    joined_events,
+    write_batch,
+)
+from feeledger.streaming.visibility import enrich_visible
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+OPERATORS = ("publications_and_waiting", "identities")  # as Spark lists them, the last step first
 
 
 def start_ledger_stream(spark: SparkSession, source: DataFrame, snapshot_folder: str,
@@ -35,22 +51,41 @@ def start_ledger_stream(spark: SparkSession, source: DataFrame, snapshot_folder:
     With ``available_now`` the query processes what is there and stops; otherwise it
     triggers every ``SINK_FLUSH_SECONDS`` seconds. ``further_sinks`` (name to function of
     rows and batch id) also get every batch, for instance to write it to a database.
+
+    State lives in Spark's RocksDB store, which is set for the session.
     """
+    spark.conf.set(STATE_STORE, ROCKSDB)
     state = StreamState(spark, state_root, further_sinks=further_sinks or {})
-    state.ensure_tables(current_target(spark, snapshot_folder))
-    snapshot = snapshot_to_events(spark, snapshot_folder)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        advance(state, batch, batch_id, snapshot if batch_id == 0 else None, hooks)
-
-    writer = (source.writeStream.foreachBatch(process)
+    initial = current_target(spark, snapshot_folder)
+    for mode in MODES:
+        state.sink(mode, initial)
+    # A stream can't be merged with a table, so that the snapshot is landed as files, once.
+    landed = state.path("snapshot")
+    if not fs_exists(spark, f"{landed}/_SUCCESS"):
+        snapshot_to_events(spark, snapshot_folder).write.mode("overwrite").parquet(landed)
+    snapshot = spark.readStream.schema(spark.read.parquet(landed).schema).parquet(landed)
+
+    def process(events: DataFrame, batch_id: int) -> None:
+        write_batch(state, events, batch_id, hooks)
+
+    writer = (joined_events(admitted_events(source, snapshot)).writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint)
-              .queryName(f"fee_ledger_{os.path.basename(state_root.rstrip('/'))}"))
+              .queryName(f"fee_ledger_{os.path.basename(os.path.dirname(checkpoint.rstrip('/')))}"))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=f"{SINK_FLUSH_SECONDS} seconds"))
     return writer.start()
 
 
+def finish(query: StreamingQuery, state: StreamState) -> None:
+    """Wait for the query to end and write down how much Spark's state store held."""
+    query.awaitTermination()
+    sizes = [(p.batchId, name, o.numRowsUpdated, o.numRowsTotal) for p in query.recentProgress
+             for name, o in zip(OPERATORS, p.stateOperators)]
+    if sizes:
+        (state.spark.createDataFrame(sizes, "batch_id int, state_table string, rows_added bigint, rows_total bigint")
+         .write.mode("append").parquet(state.path("store_sizes")))
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Folders of one replay of the topic through the streaming ledger."""
@@ -78,25 +113,26 @@ def replay_through_stream(spark: SparkSession, folder: str,
     root = new_run_dir(spark, "stream")
     batches = land_for_replay(read_table(spark, folder, TOPIC_TABLE), f"{root}/landing",
                               rows_per_batch)
-    attempts: list[BatchHooks | None] = [None]
+    run = StreamRun(root, batches)
+
+    def go(hooks: BatchHooks | None = None) -> None:
+        finish(start_ledger_stream(spark, replay_stream(spark, f"{root}/landing"), folder,
+                                   f"{root}/state", f"{root}/checkpoint", hooks=hooks), run.state(spark))
+
     if stop_in_batch is not None:
-        target = max(0, min(stop_in_batch, batches - 1))
+        target, stopped = max(0, min(stop_in_batch, batches - 1)), []
 
         def stop(mode: str, batch_id: int) -> None:
             if mode == INSERT_IF_ABSENT and batch_id == target:
+                stopped.append(batch_id)
                 raise Interrupted(f"stopped in batch {batch_id} between the sinks")
-        attempts = [BatchHooks(after_sink=stop), None]
-    for hooks in attempts:
-        query = start_ledger_stream(spark, replay_stream(spark, f"{root}/landing"), folder,
-                                    f"{root}/state", f"{root}/checkpoint", hooks=hooks)
         try:
-            query.awaitTermination()
+            go(BatchHooks(after_sink=stop))
         except Exception:
-            if hooks is None:
+            if not stopped:
                 raise
-        if hooks is None and query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
-    return StreamRun(root, batches)
+    go()
+    return run
 
 
 def stream_run(spark: SparkSession, folder: str) -> StreamRun:
@@ -113,11 +149,6 @@ def fee_ledger_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_run(spark, folder).state(spark).sink(UPSERT).read()
 
 
-def fee_ledger_stream_insert_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """The insert-if-absent sink after streaming the snapshot and the whole topic."""
-    return stream_run(spark, folder).state(spark).sink(INSERT_IF_ABSENT).read()
-
-
 def fee_ledger_restart(spark: SparkSession, folder: str, stop_in_batch: int = 1,
                        rows_per_batch: int = SINK_BATCH_ROWS) -> DataFrame:
     """The upsert sink of a stream stopped between its two sink writes and restarted."""
@@ -127,64 +158,69 @@ def fee_ledger_restart(spark: SparkSession, folder: str, stop_in_batch: int = 1,
 
 def stream_join_buffered(spark: SparkSession, folder: str) -> DataFrame:
     """Every collect released by the streaming join, and what released it."""
-    released = stream_run(spark, folder).state(spark).read("released", 1 << 30)
+    released = stream_run(spark, folder).state(spark).read("released")
     return released.select("pro_id", "hash", "log_idx", "root_pro_id", "root_pub_id",
                            "pub_type", "amount_raw", "currency", "referral_fee", "fee_type",
                            "origin_addr", "released_by")
 
 
+def priced_on_release(state: StreamState) -> DataFrame:
+    """Released collects priced with the changes that had arrived when each was released.
+
+    A later change never alters a row, so that this needs no state of its own.
+    """
+    priced = enrich_visible(state.read("released"), state.read("dims"), "released_at",
+                            state.options.broadcast_limit)
+    return priced.where(F.col("reject_reason").isNull()).withColumnRenamed("referral_fee", "referralFee")
+
+
 def stream_dimension_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed ledger rows priced with the change logs known at each release point."""
-    rows = stream_run(spark, folder).state(spark).read("emitted_record", 1 << 30)
-    return rows.select(*LEDGER_NAMES)
+    return priced_on_release(stream_run(spark, folder).state(spark)).select(*LEDGER_NAMES)
 
 
 def author_earnings_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Author totals kept per micro-batch over the streamed ledger (each key once)."""
-    totals = stream_run(spark, folder).state(spark).author_totals().read()
-    return totals.where(F.col("n_collects") > 0).select(*AUTHOR_KEY, *AUTHOR_SUMS)
+    return stream_run(spark, folder).state(spark).totals("author_totals", AUTHOR_KEY, AUTHOR_SUMS)
 
 
 def platform_revenue_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Platform income per hour of chain time and currency, kept per micro-batch."""
-    return stream_run(spark, folder).state(spark).hourly_totals().read().where(
-        F.col("n_collects") > 0)
+    return stream_run(spark, folder).state(spark).totals("hourly_totals", HOURLY_KEY, HOURLY_SUMS)
 
 
 def incremental_runs(spark: SparkSession, folder: str, runs: int = 4,
                      state_root: str | None = None) -> StreamState:
-    """Scheduled batch runs over consecutive ranges of broker time.
+    """Scheduled runs over consecutive ranges of broker time.
 
-    The topic's time span is cut into ``runs`` ranges; each run takes the rows of its
-    range and carries dedup, waiting collects and change logs forward in the state
-    folder. A later call with the same ``state_root`` takes only the rows that landed
-    since the last one, so a scheduler can call it again and again; without new rows it
-    changes nothing.
+    Each run lands the topic rows of its range below ``state_root`` and lets the query take
+    them as one batch. What has landed is the record of how far the topic was read; what the
+    query has finished is in its checkpoint. A later call with the same ``state_root`` first
+    finishes what an interrupted one left, then takes only newer rows.
     """
-    root = state_root or f"{new_run_dir(spark, 'incremental')}/state"
-    state = StreamState(spark, root)
-    state.ensure_tables(current_target(spark, folder))
-    topic, first = read_table(spark, folder, TOPIC_TABLE), 0
-    done = state.read("progress", 1 << 30)
-    if done is not None and not done.isEmpty():
-        first = done.agg(F.max("batch_id")).first()[0] + 1
+    root = state_root or new_run_dir(spark, "incremental")
+    state, landing = StreamState(spark, f"{root}/state"), f"{root}/landing"
+
+    def go() -> None:
+        source = spark.readStream.schema(TOPIC_DDL).parquet(landing)
+        finish(start_ledger_stream(spark, source, folder, state.root, f"{root}/checkpoint"), state)
+
+    topic = read_table(spark, folder, TOPIC_TABLE).select(*TOPIC_COLUMNS)
+    if fs_exists(spark, f"{landing}/_SUCCESS"):
+        go()
         # One row for each partition of the topic.
-        taken = done.groupBy("topic_partition").agg(F.max("last_offset").alias("_taken"))
+        taken = spark.read.parquet(landing).groupBy("topic_partition").agg(F.max("topic_offset").alias("_taken"))
         topic = (topic.join(F.broadcast(taken), "topic_partition", "left")
-                 .where(F.col("_taken").isNull() | (F.col("topic_offset") > F.col("_taken")))
-                 .select(*topic.columns))
-    bounds = topic.agg(F.min("kafka_ts").alias("lo"), F.max("kafka_ts").alias("hi")).first()
-    snapshot = snapshot_to_events(spark, folder)
-    if bounds["lo"] is None:
+                 .where(F.col("_taken").isNull() | (F.col("topic_offset") > F.col("_taken"))).select(*TOPIC_COLUMNS))
+    low, high = topic.agg(F.min("kafka_ts"), F.max("kafka_ts")).first()
+    if low is None:
         return state
-    lo, hi = bounds["lo"], bounds["hi"]
-    step = (hi - lo) / runs
-    for i in range(runs):
-        start = lo + step * i
-        rows = topic.where(F.col("kafka_ts") >= F.lit(start))
-        if i < runs - 1:
-            rows = rows.where(F.col("kafka_ts") < F.lit(lo + step * (i + 1)))
-        advance(state, rows, first + i, snapshot if first + i == 0 else None)
+    cuts = [low + (high - low) / runs * i for i in range(1, runs)]
+    for start, end in zip([None, *cuts], [*cuts, None]):
+        rows = topic if start is None else topic.where(F.col("kafka_ts") >= F.lit(start))
+        rows = rows if end is None else rows.where(F.col("kafka_ts") < F.lit(end))
+        rows.write.mode("append").parquet(landing)
+        go()
     return state
 
 
@@ -193,28 +229,20 @@ def fee_ledger_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return incremental_runs(spark, folder).sink(UPSERT).read()
 
 
-STATE_TABLES = ("admitted", "pubs", "dims", "waiting", "released", "emitted", "rejects",
-                "lookup_rejects")
+STATE_TABLES = ("released", "dims", "rejects", "lookup_rejects")
 
 
 def state_sizes(state: StreamState) -> DataFrame:
-    """Rows each state table gained in each micro-batch and holds in total after it."""
+    """Rows each table and each part of the state store gained in each batch and holds after it."""
     from pyspark.sql import Window
 
-    parts = []
+    running = Window.partitionBy("state_table").orderBy("batch_id")
+    out = state.read("store_sizes").select("batch_id", "state_table", "rows_added", "rows_total")
     for table in STATE_TABLES:
-        rows = state.read(table, 1 << 30)
-        if rows is None:
-            continue
-        parts.append(rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_added"))
-                     .withColumn("state_table", F.lit(table)))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    running = Window.partitionBy("state_table").orderBy("batch_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return out.select("batch_id", "state_table", "rows_added",
-                      F.sum("rows_added").over(running).alias("rows_total"))
+        added = state.read(table).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_added"))
+        out = out.unionByName(added.withColumn("state_table", F.lit(table)).withColumn(
+            "rows_total", F.sum("rows_added").over(running)))
+    return out
 
 
 def stream_state_sizes(spark: SparkSession, folder: str) -> DataFrame:

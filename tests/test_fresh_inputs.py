@@ -31,8 +31,7 @@ def test_later_rows_are_not_answered_with_old_results(spark, data_dir):
     # A second scheduled run takes the new rows only, and equals two ranges of one run.
     resumed = incremental_runs(spark, folder, runs=1, state_root=state).sink(UPSERT).read()
     once = incremental_runs(spark, source, runs=2).sink(UPSERT).read()
-    keys = ["pro_id", "hash", "log_idx"]
-    assert sorted(resumed.select(*keys).collect()) == sorted(once.select(*keys).collect())
+    assert resumed.exceptAll(once).count() == once.exceptAll(resumed).count() == 0
     before = resumed.count()
     assert incremental_runs(spark, folder, runs=1, state_root=state).sink(UPSERT).read().count() == before
 

@@ -1,34 +1,81 @@
 """The streaming ledger: equal to the batch sinks, restartable, and incremental runs."""
 
-from feeledger.operators.sinks import INSERT_IF_ABSENT, UPSERT
-from feeledger.plans.sinks import sink_insert_if_absent, sink_upsert
-from feeledger.streaming.ledger_stream import (
-    fee_ledger_restart,
-    incremental_runs,
-    replay_through_stream,
-)
-
-
-def test_stream_restart_and_incremental(spark, data_dir):
-    folder = f"{data_dir}/sf0.001"
-    run = replay_through_stream(spark, folder, rows_per_batch=300)
-    assert run.batches >= 3
-    state = run.state(spark)
-    upsert_sink = state.sink(UPSERT).read()
-    insert_sink = state.sink(INSERT_IF_ABSENT).read()
-    assert upsert_sink.groupBy("pro_id", "hash", "log_idx").count().where("count > 1").count() == 0
+import pytest
+from pyspark.sql import functions as F
 
+from feeledger.constants import LEDGER_KEY
+from feeledger.operators.sinks import INSERT_IF_ABSENT, UPSERT, Interrupted
+from feeledger.plans.sinks import MODES, sink_insert_if_absent, sink_upsert
+from feeledger.streaming import ledger_stream, state
+from feeledger.streaming.ledger_stream import incremental_runs, priced_on_release, replay_through_stream
+
+
+def same(one, other) -> bool:
+    return one.exceptAll(other).count() == other.exceptAll(one).count() == 0
+
+
+@pytest.fixture(scope="module")
+def folder(data_dir):
+    return f"{data_dir}/sf0.001"
+
+
+@pytest.fixture(scope="module")
+def run(spark, folder):
+    return replay_through_stream(spark, folder, rows_per_batch=300).state(spark)
+
+
+def test_a_restarted_stream_ends_with_the_same_sinks(spark, folder, run):
     # Stopped between the two sink writes of batch 1, then restarted from the checkpoint.
-    restarted = fee_ledger_restart(spark, folder, stop_in_batch=1, rows_per_batch=300)
-    assert restarted.exceptAll(upsert_sink).count() == 0
-    assert upsert_sink.exceptAll(restarted).count() == 0
+    restarted = replay_through_stream(spark, folder, 300, stop_in_batch=1).state(spark)
+    for mode in MODES:
+        assert same(restarted.sink(mode).read(), run.sink(mode).read())
+        assert run.sink(mode).read().groupBy(*LEDGER_KEY).count().where("count > 1").count() == 0
+
 
-    # One incremental run over everything gives the batch upsert; both sinks keep keys.
+def test_totals_count_every_key_once(run):
+    rows = run.sink(UPSERT).log().where("batch >= 0")
+    last = rows.groupBy(*LEDGER_KEY).agg(F.max_by(F.struct("*"), "batch").alias("r")).select("r.*").toPandas()
+    authors = run.totals("author_totals", ledger_stream.AUTHOR_KEY, ledger_stream.AUTHOR_SUMS).toPandas()
+    want = last.groupby(["origin_addr", "currency"]).agg(n=("amount", "size"), gross=("amount", "sum"), own=("origin_amount", "sum"))
+    found = authors.set_index(["origin_addr", "currency"]).loc[want.index]
+    assert len(authors) == len(want) and found.n_collects.tolist() == want.n.tolist()
+    assert found.gross.tolist() == pytest.approx(want.gross.tolist()) and found.author_total.tolist() == pytest.approx(want.own.tolist())
+    hours = run.totals("hourly_totals", ledger_stream.HOURLY_KEY, ledger_stream.HOURLY_SUMS).toPandas()
+    want = last.assign(hour=last.timestamp // 3600 * 3600).groupby(["hour", "currency"]).plt_amount.agg(["size", "sum"])
+    hours["hour"] = [int(t.timestamp()) for t in hours.window_start.dt.tz_localize("UTC")]
+    found = hours.set_index(["hour", "currency"]).loc[want.index]
+    assert len(hours) == len(want) and found.n_collects.tolist() == want["size"].tolist()
+    assert found.platform_total.tolist() == pytest.approx(want["sum"].tolist())
+
+
+def test_rows_priced_on_release_agree_with_the_batch_of_their_release(run):
+    """Within a batch more changes are known, so that only missing lookups may differ."""
+    rows = priced_on_release(run).select(*LEDGER_KEY, "amount", "pform_addr", "pform_rate")
+    assert rows.count() > 300
+    assert rows.join(run.sink(UPSERT).log().where("batch >= 0"), list(LEDGER_KEY), "left_anti").count() == 0
+
+
+def test_one_run_over_everything_equals_the_batch_sinks(spark, folder):
     single = incremental_runs(spark, folder, runs=1)
-    batch_upsert = sink_upsert(spark, folder)
-    assert single.sink(UPSERT).read().exceptAll(batch_upsert).count() == 0
-    assert batch_upsert.exceptAll(single.sink(UPSERT).read()).count() == 0
-    batch_insert = sink_insert_if_absent(spark, folder)
-    assert single.sink(INSERT_IF_ABSENT).read().exceptAll(batch_insert).count() == 0
-    assert insert_sink.select("pro_id", "hash", "log_idx").exceptAll(
-        batch_insert.select("pro_id", "hash", "log_idx")).count() == 0
+    assert same(single.sink(UPSERT).read(), sink_upsert(spark, folder))
+    assert same(single.sink(INSERT_IF_ABSENT).read(), sink_insert_if_absent(spark, folder))
+
+
+def test_an_interrupted_scheduled_run_loses_nothing(spark, folder, monkeypatch):
+    from feeledger.session import new_run_dir
+
+    root, write = new_run_dir(spark, "interrupted"), state.write_sinks
+
+    def stop(own, rows, batch_id, hooks):
+        write(own, rows, batch_id, hooks)
+        if batch_id == 1:
+            raise Interrupted("stopped after the sinks, before the batch was finished")
+
+    monkeypatch.setattr(state, "write_sinks", stop)
+    with pytest.raises(Exception, match="stopped after the sinks"):
+        incremental_runs(spark, folder, runs=2, state_root=root)
+    monkeypatch.setattr(state, "write_sinks", write)
+    resumed = incremental_runs(spark, folder, runs=1, state_root=root)
+    undisturbed = incremental_runs(spark, folder, runs=2)
+    for mode in MODES:
+        assert same(resumed.sink(mode).read(), undisturbed.sink(mode).read())
