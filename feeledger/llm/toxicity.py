@@ -6,9 +6,9 @@ that inflected forms of a stem count together. Terms are chosen by a chi-squared
 the examples; document frequencies come from all documents.
 
 The examples form an inverted index that is cut into blocks. It knows the largest weight
-of every term in every block, which bounds the cosine of all examples there, and blocks
-are read from the highest bound down until none can hold a nearer example: the nearest
-ones are exact. Each votes with the inverse of its distance.
+of every term in every block, which bounds the cosine of all examples there. Blocks with
+the highest bounds are read first, and others only if they can hold a nearer example: the
+nearest ones are exact. Each votes with the inverse of its distance.
 
 Defined cases: a null or empty text, and any other text without a chosen term, gets the
 share of toxic ones among the examples without such terms. Examples with equal texts
@@ -38,6 +38,7 @@ NEIGHBOURS = 15
 TOXIC_FROM = 0.3
 _STEMS = (4, 5, 6)
 _BLOCK = 64
+_FIRST_BLOCKS = 8
 _PART_BYTES = 1 << 21
 _VOTE = StructType([StructField("score", DoubleType()),
                     StructField("evidence", ArrayType(LongType()))])
@@ -141,24 +142,33 @@ class Examples:
         weights = (1 + np.log(counts)) * self.idf[terms]
         return weights / np.sqrt((weights**2).sum())
 
+    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples in ``blocks`` that share a term, and their cosines."""
+        low = self.starts[terms][:, blocks]
+        sizes = self.starts[terms][:, blocks + 1] - low
+        n = sizes.ravel()
+        at = np.arange(n.sum()) + np.repeat(low.ravel() - np.cumsum(n) + n, n)
+        sums = np.bincount(self.owners[at], np.repeat(weights, sizes.sum(1)) * self.weights[at], len(self.ids))
+        near = np.flatnonzero(sums)
+        return near, sums[near]
+
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The NEIGHBOURS nearest examples and their cosines; ties go to the smallest id."""
+        """The NEIGHBOURS nearest examples and their cosines; ties go to the smallest id.
+
+        The blocks with the highest bounds are read first, then at once all others that may
+        still hold a nearer example than those found.
+        """
         bounds = weights @ self.tops[terms]
-        near, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if not bounds[block] or (len(near) == NEIGHBOURS
-                                     and bounds[block] < cosines[-1] - 1e-9):
-                break
-            sums = np.zeros(_BLOCK)
-            for term, weight in zip(terms, weights):
-                own = slice(self.starts[term, block], self.starts[term, block + 1])
-                sums[self.owners[own] - block * _BLOCK] += weight * self.weights[own]
-            hit = np.flatnonzero(sums)
-            near = np.concatenate([near, hit + block * _BLOCK])
-            cosines = np.concatenate([cosines, sums[hit]])
-            first = np.lexsort((self.ids[near], -cosines.round(9)))[:NEIGHBOURS]
-            near, cosines = near[first], cosines[first]
-        return near, cosines
+        order = np.argsort(-bounds, kind="stable")
+        near, cosines = self._cosines(terms, weights, order[:_FIRST_BLOCKS])
+        least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(near) >= NEIGHBOURS else 0.0
+        rest = order[_FIRST_BLOCKS:]
+        rest = rest[(bounds[rest] > 0) & (bounds[rest] >= least - 1e-9)]
+        if len(rest):
+            more = self._cosines(terms, weights, rest)
+            near, cosines = np.concatenate([near, more[0]]), np.concatenate([cosines, more[1]])
+        first = np.lexsort((self.ids[near], -cosines.round(9)))[:NEIGHBOURS]
+        return near[first], cosines[first]
 
     def vote(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
         """(score, ids of the examples that voted)."""
