@@ -31,7 +31,7 @@ def is_paid(module: Column) -> Column:
 
 
 def _word_index(field: str) -> dict[int, int]:
-    return {fee: layout.index(field) for fee, layout in FEE_LAYOUTS.items()}
+    return {fee: layout.index(field) for fee, layout in FEE_LAYOUTS.items() if field in layout}
 
 
 def normalized_payload(payload: Column) -> Column:
@@ -49,7 +49,7 @@ def payload_well_formed(normalized: Column, fee_type: Column) -> Column:
 
 
 def word(normalized: Column, fee_type: Column, field: str) -> Column:
-    """The 64-digit word holding ``field`` for the publication's scheme."""
+    """The 64-digit word holding ``field`` for the publication's scheme; null if that has none."""
     index = F.try_element_at(_literal_map(_word_index(field)), fee_type)
     return normalized.substr(index * WORD_HEX_DIGITS + 3, F.lit(WORD_HEX_DIGITS))
 

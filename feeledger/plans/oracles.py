@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from feeledger.plans.accounts import ACCOUNT_SQL
 from feeledger.plans.reports import REPORT_SQL
 
 _HERE = Path(__file__).resolve().parent
@@ -20,11 +21,11 @@ def fee_ledger_sql() -> str:
 
 def over_ledger(select_sql: str) -> str:
     """A report statement with the ledger statement as its ``ledger`` relation."""
-    return f"WITH ledger AS (\n{fee_ledger_sql()}\n)\n{select_sql}"
+    return f"WITH ledger AS (\n{fee_ledger_sql()}\n)\nSELECT * FROM (\n{select_sql}\n)"
 
 
 def oracle_statements() -> dict[str, str]:
     out = {"fee_ledger": fee_ledger_sql()}
-    for name, sql in REPORT_SQL.items():
+    for name, sql in (REPORT_SQL | ACCOUNT_SQL).items():
         out[name] = over_ledger(sql)
     return out

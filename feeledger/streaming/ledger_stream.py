@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import threading
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,9 +191,10 @@ def platform_revenue_hourly_stream(spark: SparkSession, folder: str) -> DataFram
     return stream_run(spark, folder).state(spark).totals("hourly_totals", HOURLY_KEY, HOURLY_SUMS)
 
 
-def incremental_runs(spark: SparkSession, folder: str, runs: int = 4,
-                     state_root: str | None = None) -> StreamState:
-    """Scheduled runs over consecutive ranges of broker time.
+def incremental_runs(spark: SparkSession, folder: str, runs: int = 4, state_root: str | None = None,
+                     starts: Sequence[datetime] | None = None) -> StreamState:
+    """Scheduled runs over consecutive ranges of broker time: ``runs`` equal ones, or one up
+    to the first of ``starts`` and one from each of them on.
 
     Each run lands the topic rows of its range below ``state_root`` and lets the query take
     them as one batch. What has landed is the record of how far the topic was read; what the
@@ -215,7 +218,7 @@ def incremental_runs(spark: SparkSession, folder: str, runs: int = 4,
     low, high = topic.agg(F.min("kafka_ts"), F.max("kafka_ts")).first()
     if low is None:
         return state
-    cuts = [low + (high - low) / runs * i for i in range(1, runs)]
+    cuts = [low + (high - low) / runs * i for i in range(1, runs)] if starts is None else list(starts)
     for start, end in zip([None, *cuts], [*cuts, None]):
         rows = topic if start is None else topic.where(F.col("kafka_ts") >= F.lit(start))
         rows = rows if end is None else rows.where(F.col("kafka_ts") < F.lit(end))
