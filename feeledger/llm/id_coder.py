@@ -154,8 +154,10 @@ def decode_ids(block: bytes) -> np.ndarray:
         by_two, by_one = gap < edge, gap < edges
         part = (_U(65536) - models.two - models.one) * unit // models.total
         value = np.minimum(np.where(by_one, _U(0), gap - edges) // part, models.total - _U(1))
-        own = np.searchsorted(models.ends, value.astype(np.int64), side="right")
-        own = np.where(by_two, models.guesses[1], np.where(by_one, models.guesses[0], own))
+        own = np.where(by_two, models.guesses[1], models.guesses[0])
+        other = np.flatnonzero(~by_one)
+        other = other[np.argsort(value[other])]  # ascending values are found in half the time
+        own[other] = np.searchsorted(models.ends, value[other].astype(np.int64), side="right")
         by_one &= ~by_two
         low += np.where(by_two, _U(0), np.where(by_one, edge, edges + models.starts[own] * part))
         size = np.where(by_two, edge, np.where(by_one, models.one * unit, models.used[own] * part))
