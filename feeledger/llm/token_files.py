@@ -39,7 +39,7 @@ from feeledger.session import new_run_dir
 from feeledger.sources.tables import read_table
 
 BLOCK_IDS = 1 << 19
-_CACHED = 300_000  # pieces of text that an encoder keeps, twice
+_CACHED = 600_000  # pieces of text that an encoder keeps, twice
 _MARKS = string.punctuation.replace("'", "")
 _PAST_LATIN = "\u0250"
 _SCHEMA = "part int, block int, first bigint, keys array<bigint>, sizes array<int>, body binary"
