@@ -42,6 +42,7 @@ from feeledger.session import new_run_dir
 from feeledger.sources.tables import read_table
 
 BLOCK_BYTES = 2 << 20
+GROUP_BYTES = 16 << 20  # a group of blocks in a file; a task writes and reads one at a time
 _AT_ONCE = 10_000  # words
 _SPACE = "▁"
 # Texts whose spaces don't all stand alone between words; there, a word goes on over spaces
@@ -205,7 +206,10 @@ def write_blocks(docs: DataFrame, path: str, tokenizer_a: str, tokenizer_b: str)
                 yield _batch({"block": block, "docs": batch.column("doc_id")[low:high].to_pylist(), **made}, schema)
                 block += 1
 
-    docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(aligned, _BLOCKS).write.parquet(path)
+    # Rows are long. By default Parquet looks at sizes only every 100 rows and holds all until then.
+    (docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(aligned, _BLOCKS).write
+     .options(**{"parquet.block.size": GROUP_BYTES, "parquet.page.size.row.check.min": 1,
+                 "parquet.block.size.row.check.min": 1}).parquet(path))
 
 
 def pair_counts(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:

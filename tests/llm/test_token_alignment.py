@@ -1,10 +1,12 @@
 """Alignments against one that compares all tokens of both sides."""
 
+import glob
 import os
 import random
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -57,3 +59,15 @@ def test_alignment_equals_a_direct_one(spark, texts, tokenizers, monkeypatch):
     for r in rows:
         assert list(r)[1:] == want[r.doc_id], values[r.doc_id]
     assert token_alignment.aligned_documents(texts([]), *files).count() == 0
+
+
+def test_files_hold_long_rows_in_small_groups(spark, texts, tokenizers, monkeypatch, tmp_path):
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(token_alignment, "GROUP_BYTES", 200_000, raising=False)
+    random.seed(3)
+    values = ["".join(random.choices("abcdefgh ", k=20_000)) for _ in range(40)]
+    files = (os.path.join(tokenizers, n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    token_alignment.write_blocks(texts(values).coalesce(1), f"{tmp_path}/blocks", *files)
+    footer = pq.ParquetFile(*glob.glob(f"{tmp_path}/blocks/*.parquet")).metadata
+    assert footer.num_rows == 40
+    assert max(footer.row_group(n).num_rows for n in range(footer.num_row_groups)) < 10
