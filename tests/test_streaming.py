@@ -32,6 +32,13 @@ def test_a_restarted_stream_ends_with_the_same_sinks(spark, folder, run):
         assert run.sink(mode).read().groupBy(*LEDGER_KEY).count().where("count > 1").count() == 0
 
 
+def test_batches_of_several_steps_give_the_same_ledger(spark, folder, run):
+    several = replay_through_stream(spark, folder, 300, steps_per_batch=2)
+    assert several.state(spark).read("store_sizes").count() < run.read("store_sizes").count()
+    for mode in MODES:
+        assert same(several.state(spark).sink(mode).read(), run.sink(mode).read())
+
+
 def test_totals_count_every_key_once(run):
     rows = run.sink(UPSERT).log().where("batch >= 0")
     last = rows.groupBy(*LEDGER_KEY).agg(F.max_by(F.struct("*"), "batch").alias("r")).select("r.*").toPandas()
