@@ -86,3 +86,16 @@ def test_an_interrupted_scheduled_run_loses_nothing(spark, folder, monkeypatch):
     undisturbed = incremental_runs(spark, folder, runs=2)
     for mode in MODES:
         assert same(resumed.sink(mode).read(), undisturbed.sink(mode).read())
+
+
+def test_state_is_kept_in_few_partitions(spark, folder):
+    """However many partitions the session gives to its shuffles."""
+    before = spark.conf.get(ledger_stream.PARTITIONS)
+    spark.conf.set(ledger_stream.PARTITIONS, "30")
+    try:
+        root = replay_through_stream(spark, folder).root
+        assert spark.conf.get(ledger_stream.PARTITIONS) == "30"
+    finally:
+        spark.conf.set(ledger_stream.PARTITIONS, before)
+    stores = spark.read.format("state-metadata").load(f"{root}/checkpoint").select("numPartitions").collect()
+    assert stores and all(s.numPartitions <= 2 * spark.sparkContext.defaultParallelism for s in stores)
