@@ -122,6 +122,25 @@ def term_vectors(docs: DataFrame, chosen: np.ndarray) -> DataFrame:
         vectors, "doc_id bigint, terms array<int>, counts array<int>")
 
 
+def document_frequencies(vectors: DataFrame, size: int) -> np.ndarray:
+    """How many of the ``term_vectors`` hold each of the ``size`` chosen terms.
+
+    Each task counts its own texts first and gives one row for each term, however many texts hold it.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(size, np.int64)
+        for batch in batches:
+            held += np.bincount(batch.column("terms").flatten().to_numpy(), minlength=size)
+        found = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(held[found])], ["term", "texts"])
+
+    counts = vectors.select("terms").mapInArrow(counted, "term bigint, texts bigint")
+    total = np.zeros(size)
+    for row in counts.groupBy("term").agg(F.sum("texts").alias("texts")).collect():
+        total[row["term"]] = row["texts"]
+    return total
+
+
 @dataclass(frozen=True)
 class Examples:
     """Inverted index of the labelled examples: ``starts[t, b]`` is where the postings of
@@ -225,9 +244,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPL
     terms = telling_terms(examples)
     term_vectors(docs, terms).write.parquet(f"{run}/vectors")
     vectors = spark.read.parquet(f"{run}/vectors")
-    frequency = np.zeros(max(1, len(terms)))
-    for row in vectors.select(F.explode("terms").alias("t")).groupBy("t").count().collect():
-        frequency[row["t"]] = row["count"]
+    frequency = document_frequencies(vectors, max(1, len(terms)))
     idf = np.log((1 + vectors.count()) / (1 + frequency)) + 1
     rows = vectors.join(F.broadcast(examples.select("doc_id", "toxic")), "doc_id").collect()
     shared = spark.sparkContext.broadcast(index_examples(rows, idf))

@@ -40,6 +40,13 @@ def test_toxicity_of_held_out_documents(spark, texts):
     assert all(0 <= r.score < toxicity.TOXIC_FROM for r in (rows[300], rows[301]))
 
 
+def test_document_frequencies_count_each_task_apart(spark):
+    vectors = spark.range(3000, numPartitions=3).select(F.when(F.col("id") % 3 == 0, F.array(F.lit(0), F.lit(2))).otherwise(
+        F.array().cast("array<int>")).alias("terms"))
+    assert toxicity.document_frequencies(vectors, 4).tolist() == [1000, 0, 1000, 0]
+    assert toxicity.document_frequencies(vectors.limit(0), 1).tolist() == [0]
+
+
 def test_nearest_examples_are_exact():
     import numpy as np
     random = np.random.default_rng(5)
